@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import coerce_timestamp, normalize_date
-from ledgerlift.operators import balances, journal, quality
+from ledgerlift.operators import (
+    approx,
+    balances,
+    chart,
+    corrections,
+    dedup,
+    graph,
+    journal,
+    periods,
+    profile,
+    quality,
+)
 from ledgerlift.sources.ledger import read_accounts, read_corrections, read_journal
 
 
@@ -131,3 +142,162 @@ def coerce_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     return _distinct_date_texts(spark, folder).select(
         "raw_text", coerce_timestamp("raw_text").alias("txn_ts")
     )
+
+
+# --- chart of accounts -------------------------------------------------------
+
+
+def duplicate_account_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart numbers listed more than once."""
+    return chart.duplicate_account_numbers(read_accounts(spark, folder))
+
+
+def shared_account_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart names held by several numbers."""
+    return chart.shared_account_names(read_accounts(spark, folder))
+
+
+def account_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart names differing only in case, spacing or Unicode form."""
+    return chart.account_name_variants(read_accounts(spark, folder))
+
+
+def unused_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart accounts with no journal line."""
+    j, a = _inputs(spark, folder)
+    return chart.unused_accounts(j, a)
+
+
+def orphan_account_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal account numbers missing from the chart, with their volume."""
+    j, a = _inputs(spark, folder)
+    return chart.orphan_account_lines(j, a)
+
+
+# --- balances over time and activity ----------------------------------------
+
+
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Debits, credits and balance per account over valid lines."""
+    j, a = _inputs(spark, folder)
+    return periods.trial_balance(j, a)
+
+
+def monthly_account_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly movement and closing balance per account."""
+    j, a = _inputs(spark, folder)
+    return periods.monthly_account_balances(j, a)
+
+
+def running_account_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily running balance per account."""
+    j, a = _inputs(spark, folder)
+    return periods.running_account_balance(j, a)
+
+
+def account_balance_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance per account as of 2024-06-30."""
+    j, a = _inputs(spark, folder)
+    return periods.account_balance_as_of(j, a)
+
+
+def daily_journal_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and amounts per posting date, unreadable dates included."""
+    return periods.daily_journal_totals(read_journal(spark, folder))
+
+
+def top_accounts_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty accounts with the largest gross volume."""
+    return periods.top_accounts_by_activity(read_journal(spark, folder))
+
+
+def batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, load window and amounts per load batch."""
+    return periods.batch_load_summary(read_journal(spark, folder))
+
+
+def late_loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines loaded more than 30 days after their date, per month."""
+    return periods.late_loaded_lines(read_journal(spark, folder))
+
+
+def journal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of the journal."""
+    return profile.column_profile(read_journal(spark, folder))
+
+
+# --- repeats and corrections -------------------------------------------------
+
+
+def journal_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal without exact repeated rows."""
+    return dedup.journal_exact_dedup(read_journal(spark, folder))
+
+
+def journal_resent_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal with re-sent lines kept once (first loaded)."""
+    return dedup.journal_resent_dedup(read_journal(spark, folder))
+
+
+def possible_duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction pairs posting the same amount to the same account within three days."""
+    return dedup.possible_duplicate_entries(read_journal(spark, folder))
+
+
+def corrections_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Winning correction per corrected line."""
+    return corrections.corrections_latest(read_corrections(spark, folder))
+
+
+def corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal with all corrections applied."""
+    return corrections.merge_corrections(read_journal(spark, folder), read_corrections(spark, folder))
+
+
+def correction_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines corrected several times at the same instant."""
+    return corrections.correction_conflicts(read_corrections(spark, folder))
+
+
+def corrections_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections naming lines the journal does not have."""
+    return corrections.corrections_orphans(read_journal(spark, folder), read_corrections(spark, folder))
+
+
+def journal_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal as it stood at 2024-09-30 00:00 UTC."""
+    return corrections.journal_state_as_of(read_journal(spark, folder), read_corrections(spark, folder))
+
+
+def corrected_account_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Account summary after corrections are applied."""
+    merged = corrections.merge_corrections(read_journal(spark, folder), read_corrections(spark, folder))
+    return balances.account_summary(journal.transform_journal(merged, read_accounts(spark, folder)))
+
+
+# --- approximate statistics, sampling and graph ------------------------------
+
+
+def approx_distinct_transactions_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct transactions per account."""
+    return approx.approx_distinct_transactions_per_account(read_journal(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate amount quantiles per account."""
+    return approx.approx_amount_quantiles(read_journal(spark, folder))
+
+
+def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts holding at least 1% of all lines."""
+    return approx.approx_heavy_accounts(read_journal(spark, folder))
+
+
+def transaction_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of a 1% seeded sample of transactions."""
+    return approx.transaction_sample(read_journal(spark, folder))
+
+
+def account_link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of accounts through shared transactions."""
+    return graph.account_link_components(read_journal(spark, folder))
