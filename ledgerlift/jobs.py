@@ -25,7 +25,11 @@ from ledgerlift.operators import (
     profile,
     quality,
 )
-from ledgerlift.sources.ledger import read_accounts, read_corrections, read_journal
+from ledgerlift.plans import migration, report
+from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
+from ledgerlift.session import join_path, new_work_dir
+from ledgerlift.sources import csv_io, export_files, partitioned, tables
+from ledgerlift.sources.ledger import read_accounts, read_corrections, read_csv_lines, read_journal
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -301,3 +305,134 @@ def transaction_sample(spark: SparkSession, folder: str) -> DataFrame:
 def account_link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of accounts through shared transactions."""
     return graph.account_link_components(read_journal(spark, folder))
+
+
+# --- stored tables, SQL and files --------------------------------------------
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return new_work_dir(spark, "warehouse")
+
+
+def ledger_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored chart and journal tables and return the stored journal."""
+    j, a = _inputs(spark, folder)
+    warehouse = _warehouse(spark)
+    tables.load_table(spark, a, warehouse, "accounts")
+    tables.load_table(spark, j, warehouse, "journal_entries")
+    return tables.read_stored(spark, warehouse, "journal_entries", JOURNAL_COLUMNS)
+
+
+def ledger_tables_load_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each ledger table only when absent; a second call keeps the stored rows."""
+    j, a = _inputs(spark, folder)
+    warehouse = _warehouse(spark)
+    tables.load_if_absent(spark, {"accounts": a, "journal_entries": j}, warehouse)
+    tables.load_if_absent(spark, {"accounts": a, "journal_entries": j.limit(0)}, warehouse)
+    return tables.read_stored(spark, warehouse, "journal_entries", JOURNAL_COLUMNS)
+
+
+def journal_batch_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the journal batch by batch into a stored table; a repeated append adds nothing."""
+    j = read_journal(spark, folder)
+    warehouse = _warehouse(spark)
+    tables.append_batches(spark, j, warehouse, "journal_batches", columns=JOURNAL_COLUMNS)
+    tables.append_batches(spark, j, warehouse, "journal_batches", columns=JOURNAL_COLUMNS)
+    return tables.read_batches(spark, warehouse, "journal_batches", JOURNAL)
+
+
+# A user query over the stored tables: posting volume per chart account.
+ACCOUNT_VOLUME_QUERY = """
+SELECT j.account_number, count(*) AS lines, count(DISTINCT j.transaction_id) AS transactions,
+       coalesce(sum(j.amount), 0) AS net_amount
+FROM journal_entries j
+WHERE j.account_number IN (SELECT account_number FROM accounts)
+GROUP BY j.account_number"""
+
+
+def sql_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ledger tables and run a user-written SQL query over them."""
+    j, a = _inputs(spark, folder)
+    warehouse = _warehouse(spark)
+    tables.load_if_absent(spark, {"accounts": a, "journal_entries": j}, warehouse)
+    return tables.sql_query(spark, ACCOUNT_VOLUME_QUERY)
+
+
+def sql_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ledger tables, then create and fill a table of 2024 lines with a SQL statement."""
+    j, a = _inputs(spark, folder)
+    warehouse = _warehouse(spark)
+    tables.load_if_absent(spark, {"accounts": a, "journal_entries": j}, warehouse)
+    target = tables.table_location(warehouse, "journal_2024").replace("'", "\\'")
+    tables.sql_statement(spark, "DROP TABLE IF EXISTS journal_2024")
+    tables.sql_statement(
+        spark,
+        f"CREATE TABLE journal_2024 USING parquet LOCATION '{target}' AS "
+        "SELECT * FROM journal_entries WHERE transaction_date LIKE '2024-%'",
+    )
+    return spark.table("journal_2024")
+
+
+def transformed_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transformed journal as CSV and return it read back by column name."""
+    j, a = _inputs(spark, folder)
+    path = join_path(new_work_dir(spark, "export"), "transformed.csv")
+    csv_io.write_csv(journal.transform_journal(j, a), path)
+    return csv_io.read_csv(spark, path, TRANSFORMED)
+
+
+def journal_monthly_partition_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the journal partitioned by posting month; return lines and amounts per partition."""
+    path = join_path(new_work_dir(spark, "by-month"), "journal_by_month")
+    partitioned.write_by_month(read_journal(spark, folder), path)
+    return partitioned.partition_totals(spark, path)
+
+
+def journal_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed journal rows parsed from the raw export files (rejected records go to quarantine)."""
+    accepted, _ = export_files.load_export_files(read_csv_lines(spark, folder))
+    return accepted
+
+
+def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: header, physical lines, records, accepted and rejected."""
+    return export_files.file_summary(read_csv_lines(spark, folder))
+
+
+def csv_balance_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbalanced transactions among the accepted export records."""
+    accepted, _ = export_files.load_export_files(read_csv_lines(spark, folder))
+    return balances.unbalanced_transactions(accepted)
+
+
+# --- the whole migration -----------------------------------------------------
+
+
+def quality_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's numbered text lines (title, metrics, clean lines, unbalanced listing)."""
+    j, a = _inputs(spark, folder)
+    transformed = journal.transform_journal(j, a)
+    excluded = quality.exclusion_ids(j)
+    row = quality.quality_metrics(transformed, excluded).first()
+    if row is None:
+        return spark.createDataFrame([], report.REPORT_SCHEMA)
+    quality.enforce_gate(row)
+    return report.report_lines(
+        spark, row, quality.clean_lines(transformed, excluded), balances.balance_validation(j)
+    )
+
+
+def migration_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole migration into a new output folder; returns the metrics row."""
+    j, a = _inputs(spark, folder)
+    base = new_work_dir(spark, "migration")
+    return migration.run_migration(spark, j, a, join_path(base, "out"), join_path(base, "warehouse"))
+
+
+def migration_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a migration after its summary output, rerun it, and count the outputs."""
+    j, a = _inputs(spark, folder)
+    base = new_work_dir(spark, "restart")
+    return migration.restart_after_stop(
+        spark, j, a, join_path(base, "out"), join_path(base, "warehouse"), stop_after="summary"
+    )
