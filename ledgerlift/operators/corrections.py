@@ -92,14 +92,27 @@ def corrections_orphans(journal: DataFrame, corrections: DataFrame) -> DataFrame
     return named.join(present, KEY, "left_anti").select("correction_id", *KEY, "change_type")
 
 
-def merge_corrections(journal: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The journal with every line's winning correction applied (upsert or delete).
+def latest_winners(candidates: DataFrame) -> DataFrame:
+    """Reduce winner rows gathered from several batches to the overall winner per line."""
+    ranked = F.struct("changed_at", "correction_id", "change_type", *[F.col(c) for c in VALUES])
+    best = candidates.groupBy(*KEY).agg(F.max(ranked).alias("w"))
+    return best.select(
+        *KEY,
+        F.col("w.correction_id").alias("correction_id"),
+        F.col("w.change_type").alias("change_type"),
+        F.col("w.changed_at").alias("changed_at"),
+        *[F.col(f"w.{c}").alias(c) for c in VALUES],
+    )
+
+
+def apply_winners(journal: DataFrame, won: DataFrame) -> DataFrame:
+    """The journal with each line's winning correction applied (upsert replaces, delete removes).
 
-    Lines without a usable correction are kept unchanged, repeats included,
-    with NULL ``correction_id``. Applying the same corrections again to the
-    result changes nothing.
+    Lines without a winner are kept unchanged, repeats included, with NULL
+    ``correction_id``. The winners are written once to the shared folder and
+    broadcast when their size is proven small.
     """
-    won = materialize(winners(corrections).drop("corrections", "changed_at"), "winners")
+    won = materialize(won.select(*KEY, "correction_id", "change_type", *VALUES), "winners")
     side = bounded_broadcast(won.select(*KEY))
     untouched = journal.select(*KEY, *VALUES).join(side, KEY, "left_anti").withColumn(
         "correction_id", F.lit(None).cast("bigint")
@@ -108,6 +121,11 @@ def merge_corrections(journal: DataFrame, corrections: DataFrame) -> DataFrame:
     return untouched.select(*MERGED_COLUMNS).unionByName(upserts)
 
 
+def merge_corrections(journal: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The journal with every line's winning correction applied. Applying it twice changes nothing."""
+    return apply_winners(journal, winners(corrections))
+
+
 def journal_state_as_of(
     journal: DataFrame,
     corrections: DataFrame,
