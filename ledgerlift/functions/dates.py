@@ -32,51 +32,46 @@ PLAIN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def _text(raw: Column | str) -> Column:
     col = F.col(raw) if isinstance(raw, str) else raw
     # Trailing spaces only; a leading space makes the text unreadable.
-    return F.regexp_replace(col, " +$", "")
-
-
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_DATE_TIME, idx)
+    return F.rtrim(col)
+
+
+def _number(group: Column) -> Column:
+    """A regex-validated digit group as int, 0 when the group is absent (no exception path)."""
+    return F.when(group == "", F.lit(0)).otherwise(group.cast("int"))
+
+
+def _timestamp_from_parts(p: Column) -> Column:
+    """UTC ``timestamp_ntz`` from the eight ISO groups held in array ``p`` (empty when absent)."""
+    year, month, dom = p[0].cast("int"), p[1].cast("int"), p[2].cast("int")
+    hour, minute, second, fraction, zone = p[3], p[4], p[5], p[6], p[7]
+    day = F.concat_ws("-", p[0], p[1], p[2])
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28))).when(
+        month.isin(4, 6, 9, 11), F.lit(30)
+    ).otherwise(F.lit(31))
+    date_ok = (month >= 1) & (month <= 12) & (dom >= 1) & (dom <= month_days)
+    time_ok = (_number(hour) <= 23) & (_number(minute) <= 59) & (_number(second) <= 59)
+    is_offset = (zone != "") & (zone != "Z")
+    zone_hours = F.when(is_offset, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
+    zone_minutes = F.when(is_offset, F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
+    zone_ok = (zone_hours <= 23) & (zone_minutes <= 59)
+    seconds = _number(hour) * 3600 + _number(minute) * 60 + _number(second)
+    micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("int"))
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = sign * (zone_hours * 3600 + zone_minutes * 60)
+    ok = date_ok & time_ok & zone_ok
+    midnight = F.when(ok, day).cast("date").cast("timestamp_ntz")
+    local = F.timestamp_add("SECOND", seconds - offset, midnight)
+    return F.when(ok, F.timestamp_add("MICROSECOND", micros, local))
 
 
 def _full_form_timestamp(text: Column) -> Column:
-    hour, minute = _group(text, 4), _group(text, 5)
-    second, fraction, zone = _group(text, 6), _group(text, 7), _group(text, 8)
-    day = F.concat_ws("-", _group(text, 1), _group(text, 2), _group(text, 3)).try_cast("date")
-    has_time = hour != ""
-    sec_text = F.concat(
-        F.when(second == "", F.lit("00")).otherwise(second),
-        F.lit("."),
-        F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-    )
-    time_ok = (
-        ~has_time
-        | (
-            (hour.try_cast("int") <= 23)
-            & (minute.try_cast("int") <= 59)
-            & ((second == "") | (second.try_cast("int") <= 59))
-        )
-    )
-    zone_ok = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).try_cast("int") <= 23) & (F.substring(zone, 5, 2).try_cast("int") <= 59)
-    )
-    local_ts = F.when(
-        has_time,
-        F.try_make_timestamp_ntz(
-            F.year(day),
-            F.month(day),
-            F.dayofmonth(day),
-            hour.try_cast("int"),
-            minute.try_cast("int"),
-            sec_text.try_cast("decimal(8,6)"),
-        ),
-    ).otherwise(day.cast("timestamp_ntz"))
-    offset_seconds = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 5, 2).try_cast("int") * 60)
-    )
-    utc = F.timestamp_add("SECOND", -offset_seconds, local_ts)
-    return F.when(text.rlike(ISO_DATE_TIME) & day.isNotNull() & time_ok & zone_ok, utc)
+    # One regex pass rewrites a matching text into its eight groups separated
+    # by '|' (absent groups empty); the lambda binds that array once, so the
+    # regex is not re-run for every group used.
+    parts = F.split(F.regexp_replace(text, ISO_DATE_TIME, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|")
+    bound = F.transform(F.array(parts), _timestamp_from_parts)[0]
+    return F.when(text.rlike(ISO_DATE_TIME), bound)
 
 
 def coerce_timestamp(raw: Column | str) -> Column:
@@ -86,16 +81,15 @@ def coerce_timestamp(raw: Column | str) -> Column:
     (truncated) to microseconds, offsets and ``Z`` converted to UTC.
     """
     text = _text(raw)
-    plain = F.when(text.rlike(PLAIN_DATE), text.try_cast("date").cast("timestamp_ntz"))
+    plain = text.try_cast("date").cast("timestamp_ntz")
     return F.when(text.rlike(PLAIN_DATE), plain).otherwise(_full_form_timestamp(text))
 
 
 def normalize_date(raw: Column | str) -> Column:
     """The calendar date (UTC) a raw date text denotes, or NULL."""
     text = _text(raw)
-    return F.when(text.rlike(PLAIN_DATE), text.try_cast("date")).otherwise(
-        _full_form_timestamp(text).cast("date")
-    )
+    plain = text.try_cast("date").cast("timestamp_ntz")
+    return F.when(text.rlike(PLAIN_DATE), plain).otherwise(_full_form_timestamp(text)).cast("date")
 
 
 def month_start(date_col: Column | str) -> Column:
