@@ -30,6 +30,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 
 from ledgerlift.operators.balances import account_summary, balance_validation
 from ledgerlift.operators.journal import FISCAL_YEAR, transform_journal
+from ledgerlift.operators.membership import materialize
 from ledgerlift.operators.quality import (
     THRESHOLD_PCT,
     clean_lines,
@@ -37,7 +38,7 @@ from ledgerlift.operators.quality import (
     exclusion_ids,
     quality_metrics,
 )
-from ledgerlift.plans.report import report_lines, write_report
+from ledgerlift.plans.report import write_report
 from ledgerlift.schema import JOURNAL_COLUMNS
 from ledgerlift.session import delete_path, join_path, path_exists, rename_path
 from ledgerlift.sources.csv_io import read_csv_text, write_csv
@@ -102,7 +103,9 @@ def run_migration(
     stored_journal = read_stored(spark, warehouse, "journal_entries", JOURNAL_COLUMNS)
     stored_accounts = read_stored(spark, warehouse, "accounts", ["account_number", "account_name"])
 
-    transformed = transform_journal(stored_journal, stored_accounts, year)
+    # Written once to the shared folder and reused by every later step, so the
+    # join and the date parsing run once per migration instead of four times.
+    transformed = materialize(transform_journal(stored_journal, stored_accounts, year), "transformed")
     publish(spark, lambda p: write_csv(transformed, p), join_path(out_dir, OUTPUTS["transformed"]))
     step("transformed")
 
@@ -121,8 +124,8 @@ def run_migration(
         return metrics
     enforce_gate(rows[0], threshold_pct)
 
-    lines = report_lines(spark, rows[0], clean_lines(transformed, excluded), validation)
-    publish(spark, lambda p: write_report(lines, p), join_path(out_dir, OUTPUTS["report"]))
+    clean = clean_lines(transformed, excluded)
+    publish(spark, lambda p: write_report(spark, rows[0], clean, validation, p), join_path(out_dir, OUTPUTS["report"]))
     step("report")
     return metrics
 

@@ -70,14 +70,8 @@ def numbered(df: DataFrame, order: list, first_line: int) -> DataFrame:
     )
 
 
-def report_lines(
-    spark: SparkSession,
-    metrics_row,
-    clean: DataFrame,
-    validation: DataFrame,
-) -> DataFrame:
-    """All report lines as (line_no, line_text)."""
-    head = [
+def _head(metrics_row) -> list[str]:
+    return [
         TITLE,
         "",
         f"Total records processed: {metrics_row['total_records']}",
@@ -86,6 +80,16 @@ def report_lines(
         "",
         CLEAN_HEADING,
     ]
+
+
+def report_lines(
+    spark: SparkSession,
+    metrics_row,
+    clean: DataFrame,
+    validation: DataFrame,
+) -> DataFrame:
+    """All report lines as (line_no, line_text)."""
+    head = _head(metrics_row)
     clean_header, clean_text = fixed_width(clean)
     head.append(clean_header)
     n_clean = metrics_row["valid_records"]
@@ -104,7 +108,32 @@ def report_lines(
     return spark.createDataFrame(fixed, REPORT_SCHEMA).unionByName(body).unionByName(tail_rows)
 
 
-def write_report(lines: DataFrame, path: str) -> str:
-    """Write the report as UTF-8 text, in line order across ordered part files."""
-    lines.orderBy("line_no").select("line_text").write.mode("overwrite").text(path)
+def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation: DataFrame, path: str) -> str:
+    """Write the report as UTF-8 text, in line order across ordered part files.
+
+    One range-partitioned sort orders every line by (section, position, the
+    clean line's columns); no line numbers are needed to write it.
+    """
+    head = _head(metrics_row)
+    clean_header, clean_text = fixed_width(clean)
+    head.append(clean_header)
+    val_header, val_text = fixed_width(validation)
+    cols = clean.columns
+    keyed_schema = StructType(
+        [StructField("_s", LongType()), StructField("_i", LongType())]
+        + [StructField(c, clean.schema[c].dataType) for c in cols]
+        + [StructField("line_text", StringType())]
+    )
+    fixed = [(0, i, *([None] * len(cols)), t) for i, t in enumerate(head)]
+    fixed += [(2, i, *([None] * len(cols)), t) for i, t in enumerate(["", VALIDATION_HEADING, val_header])]
+    body = clean_text.select(F.lit(1).cast("bigint").alias("_s"), F.lit(0).cast("bigint").alias("_i"), *cols, "line_text")
+    listing = val_text.select(
+        F.lit(3).cast("bigint").alias("_s"),
+        F.row_number().over(Window.orderBy(F.asc_nulls_first("transaction_id"))).cast("bigint").alias("_i"),
+        *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in cols],
+        "line_text",
+    )
+    keyed = spark.createDataFrame(fixed, keyed_schema).unionByName(body).unionByName(listing)
+    order = [F.col("_s"), F.col("_i"), *[F.asc_nulls_first(c) for c in cols]]
+    keyed.orderBy(*order).select("line_text").write.mode("overwrite").text(path)
     return path
