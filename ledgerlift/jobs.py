@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.dates import coerce_timestamp, normalize_date
 from ledgerlift.operators import (
     approx,
+    audit,
     balances,
     chart,
     corrections,
@@ -436,3 +437,18 @@ def migration_restart(spark: SparkSession, folder: str) -> DataFrame:
     return migration.restart_after_stop(
         spark, j, a, join_path(base, "out"), join_path(base, "warehouse"), stop_after="summary"
     )
+
+
+# --- audit -------------------------------------------------------------------
+
+
+def amount_anomaly_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every journal line scored for unusual amount, date, account and memo."""
+    j, a = _inputs(spark, folder)
+    return audit.amount_anomaly_lines(j, a)
+
+
+def orphan_account_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines on unknown accounts with a chart account suggested from memo and amount."""
+    j, a = _inputs(spark, folder)
+    return audit.orphan_account_suggestion(j, a)

@@ -65,3 +65,8 @@ def flag_ids(lines: DataFrame, ids: DataFrame, key: str, flag: str, null_safe: b
     side = _id_side(ids, key, []).withColumn("_member", F.lit(True))
     joined = lines.join(side, _condition(lines, side, key, null_safe), "left")
     return joined.withColumn(flag, F.col("_member").isNotNull()).drop(KEY, "_member")
+
+
+def small_side(df: DataFrame, label: str = "small") -> DataFrame:
+    """An aggregate computed once: written to the shared folder, then broadcast if proven small."""
+    return bounded_broadcast(materialize(df, label))
