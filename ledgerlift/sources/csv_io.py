@@ -62,3 +62,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tu
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Scan CSV files with a header, inferring column types (for ad-hoc files)."""
     return spark.read.options(**{**READ_OPTIONS, "inferSchema": "true"}).csv(path)
+
+
+def read_csv_dates(spark: SparkSession, path: str, date_columns: list[str]) -> DataFrame:
+    """Scan CSV files as text and read the named columns as UTC timestamps (NULL when unreadable)."""
+    from ledgerlift.functions.dates import coerce_timestamp
+
+    text = read_csv_text(spark, path)
+    return text.select(*[coerce_timestamp(c).alias(c) if c in date_columns else F.col(c) for c in text.columns])

@@ -131,6 +131,11 @@ def read_batches(spark: SparkSession, warehouse: str, name: str, schema: StructT
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def insert_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Append ``df`` to the registered table ``name``, binding columns by position."""
+    df.write.insertInto(name)
+
+
 def sql_query(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
     """Run a user-written query over the stored tables (Spark SQL dialect)."""
     return spark.sql(query, args=args) if args else spark.sql(query)
