@@ -9,8 +9,9 @@ How the work is spread:
 
 * A physical line continues the previous record exactly when the number of
   quote characters before it in the file is odd. That parity, and each line's
-  record start, are running aggregates over the file's lines (a window sorted
-  by line number, which Spark spills to disk for very large files).
+  record start, are running aggregates over the file's lines, computed per
+  chunk of lines with a small carry table per chunk, so a huge file is spread
+  over many tasks.
 * Lines are grouped per record (usually one or two lines) and the record's
   text is split into fields by a vectorised helper built on Python's ``csv``
   module, the only per-row Python here.
@@ -35,6 +36,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from ledgerlift.functions.money import MONEY
+from ledgerlift.operators.membership import small_side
 from ledgerlift.session import bounded_broadcast
 
 NULL_TOKENS = ("", "NA", "null")
@@ -49,6 +51,10 @@ LOADED_COLUMNS = [
     "description",
 ]
 INTEGER = r"^-?[0-9]+$"
+# Physical lines per chunk of the running quote-parity scan.
+CHUNK_LINES = 100_000
+# Longest record, in physical lines, whose text is assembled.
+MAX_RECORD_LINES = 10_000
 PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -71,24 +77,54 @@ def csv_fields(texts: pd.Series) -> pd.Series:
     return texts.map(split_record)
 
 
-def physical_lines(csv_lines: DataFrame) -> DataFrame:
+def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Lines with BOM (first line) and trailing carriage return removed, and record bookkeeping.
 
-    Adds ``text``, ``open_before`` (an odd number of quotes precedes the line),
-    ``blank`` and ``record_start`` (first physical line of the line's record).
+    Adds ``text``, ``open_before`` (an odd number of quotes precedes the line
+    in its file), ``blank`` and ``record_start`` (first physical line of the
+    line's record).
+
+    Both running aggregates (quote parity, last record start) are split into
+    chunks of ``chunk_lines`` lines: each chunk is ordered on its own, and a
+    small per-chunk table carries the state from earlier chunks of the file.
+    No task ever holds more than one chunk, however large a file is.
     """
     text = F.regexp_replace(F.col("line_text"), "\r$", "")
     text = F.when(F.col("line_number") == 1, F.regexp_replace(text, r"^\x{FEFF}", "")).otherwise(text)
-    lines = csv_lines.select("file_name", "line_number", text.alias("text"))
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    in_file = Window.partitionBy("file_name").orderBy("line_number")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn(
-        "open_before", (F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2) == 1
-    ).withColumn("blank", ~F.col("open_before") & (F.trim("text") == ""))
+    lines = csv_lines.select(
+        "file_name",
+        "line_number",
+        text.alias("text"),
+        F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).alias("chunk"),
+    ).withColumn("q", quotes % 2)
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
+    before_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    lines = lines.withColumn("q_in", F.coalesce(F.sum("q").over(before_in_chunk), F.lit(0)))
+    parity = lines.groupBy("file_name", "chunk").agg((F.sum("q") % 2).alias("chunk_q"))
+    parity = parity.select(
+        "file_name", "chunk", F.coalesce(F.sum("chunk_q").over(earlier_chunks), F.lit(0)).alias("q_carry")
+    )
+    lines = lines.join(small_side(parity, "csv-parity"), ["file_name", "chunk"])
+    lines = lines.withColumn("open_before", ((F.col("q_carry") + F.col("q_in")) % 2) == 1).withColumn(
+        "blank", ~F.col("open_before") & (F.trim("text") == "")
+    )
     starts = F.when(~F.col("open_before") & ~F.col("blank"), F.col("line_number"))
-    return lines.withColumn("record_start", F.max(starts).over(upto))
+    lines = lines.withColumn("start_in", F.max(starts).over(upto_in_chunk))
+    last = lines.groupBy("file_name", "chunk").agg(F.max("start_in").alias("last_start"))
+    last = last.select("file_name", "chunk", F.max("last_start").over(earlier_chunks).alias("start_carry"))
+    lines = lines.join(small_side(last, "csv-starts"), ["file_name", "chunk"])
+    return lines.select(
+        "file_name",
+        "line_number",
+        "text",
+        "open_before",
+        "blank",
+        F.coalesce("start_in", "start_carry").alias("record_start"),
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -100,14 +136,24 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
+    """One row per record with its text; a record longer than MAX_RECORD_LINES keeps no text.
+
+    Only the first MAX_RECORD_LINES lines of a record are gathered, so an
+    unterminated quote, which would make the rest of its file one record,
+    never gathers a whole file in one task; such a record is rejected.
+    """
     body = lines.where((F.col("record_start") > 1) & ~F.col("blank"))
+    offset = F.col("line_number") - F.col("record_start")
     grouped = body.groupBy("file_name", "record_start").agg(
-        F.sort_array(F.collect_list(F.struct("line_number", "text"))).alias("parts")
+        F.sort_array(F.collect_list(F.when(offset < MAX_RECORD_LINES, F.struct("line_number", "text")))).alias("parts"),
+        F.max(offset).alias("span"),
     )
+    text = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
     return grouped.select(
         "file_name",
         F.col("record_start").alias("line_number"),
-        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record_text"),
+        F.when(F.col("span") < MAX_RECORD_LINES, text).alias("record_text"),
+        (F.col("span") >= MAX_RECORD_LINES).alias("too_long"),
     )
 
 
@@ -117,9 +163,9 @@ def _field(name: str):
     return F.when(F.trim(raw).isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
 
 
-def parse_records(csv_lines: DataFrame) -> DataFrame:
+def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every data record with its typed values, ``accepted`` flag and rejection ``reason``."""
-    lines = physical_lines(csv_lines)
+    lines = physical_lines(csv_lines, chunk_lines)
     headers = bounded_broadcast(_headers(lines))
     records = _records(lines).withColumn("fields", csv_fields(F.col("record_text")))
     joined = records.join(headers, "file_name", "left")
@@ -130,6 +176,7 @@ def parse_records(csv_lines: DataFrame) -> DataFrame:
         F.when(F.col("names").isNull() | ~F.forall(F.array(*[F.lit(r) for r in REQUIRED]),
                                                      lambda r: F.array_contains(F.col("names"), r)),
                F.lit("header"))
+        .when(F.col("too_long"), F.lit("record_too_long"))
         .when(F.col("fields").isNull(), F.lit("unparseable"))
         .when(F.size("fields") != F.size("names"), F.lit("field_count"))
         .when(tid.isNotNull() & ~(F.trim(tid).rlike(INTEGER) & F.trim(tid).try_cast("bigint").isNotNull()),
@@ -172,9 +219,11 @@ class RejectedRecordsError(ValueError):
     """Raised by a strict load when any record is rejected."""
 
 
-def load_export_files(csv_lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_export_files(
+    csv_lines: DataFrame, strict: bool = False, chunk_lines: int = CHUNK_LINES
+) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, quarantined records). Strict mode fails on any rejection."""
-    parsed = parse_records(csv_lines)
+    parsed = parse_records(csv_lines, chunk_lines)
     bad = quarantine(parsed)
     if strict:
         first = bad.limit(1).collect()

@@ -136,14 +136,14 @@ def _brute_force_load(rows):
     return accepted, rejected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_export_files_against_brute_force(spark, data_root, folder):
+@pytest.mark.parametrize("folder,chunk", [("sf0.01", 100_000), ("odd", 100_000), ("sf0.001", 3)])
+def test_export_files_against_brute_force(spark, data_root, folder, chunk):
     path = f"{data_root}/{folder}"
     rows = duckdb.connect().execute(
         f"SELECT file_name, line_number, line_text FROM read_parquet('{path}/journal_csv_lines.parquet')"
     ).fetchall()
     want_ok, want_bad = _brute_force_load(rows)
-    got_ok, got_bad = export_files.load_export_files(read_csv_lines(spark, path))
+    got_ok, got_bad = export_files.load_export_files(read_csv_lines(spark, path), chunk_lines=chunk)
     assert Counter(tuple(r) for r in got_ok.collect()) == Counter(want_ok)
     assert Counter((r.file_name, r.line_number) for r in got_bad.collect()) == Counter(want_bad)
     summary = export_files.file_summary(read_csv_lines(spark, path)).collect()
@@ -159,3 +159,17 @@ def test_strict_load_fails_on_rejects(spark):
     )
     with pytest.raises(export_files.RejectedRecordsError):
         export_files.load_export_files(lines, strict=True)
+
+
+def test_unterminated_quote_is_quarantined(spark):
+    # Made-up export file whose second record opens a quote that never closes.
+    rows = [
+        ("f.csv", 1, "transaction_id,transaction_date,account_number,amount,description"),
+        ("f.csv", 2, '1,2024-01-01,5,1.00,"ok, quoted"'),
+        ("f.csv", 3, '2,2024-01-01,5,-1.00,"never closed'),
+        ("f.csv", 4, "3,2024-01-01,5,2.00,plain"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_number bigint, line_text string")
+    ok, bad = export_files.load_export_files(lines, chunk_lines=2)
+    assert [(r.line_number, r.description) for r in ok.collect()] == [(2, "ok, quoted")]
+    assert [(r.line_number, r.reason) for r in bad.collect()] == [(3, "unparseable")]
