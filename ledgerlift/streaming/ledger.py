@@ -36,8 +36,25 @@ from ledgerlift.sources import export_files
 from ledgerlift.streaming.sinks import epoch_path, epoch_sink, latest_by_key, write_epoch
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on disk) unless the session already chose a provider.
+
+    Per-transaction and de-duplication state grows with the ledger, beyond
+    what executor memory holds at scale.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if current in (None, "", default) and not spark.sparkContext.getConf().contains(STATE_PROVIDER_KEY):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def read_landing(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of a landing folder, a few files per micro-batch."""
+    use_disk_state(spark)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
