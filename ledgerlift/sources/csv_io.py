@@ -11,17 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "encoding": "UTF-8",
-}
+from pyspark.sql.types import DateType, StringType, StructType
 
 READ_OPTIONS = {
     "header": "true",
@@ -35,13 +25,56 @@ READ_OPTIONS = {
 }
 
 
+# Characters that force a field to be quoted: delimiter, quote, line breaks,
+# and white space at either end.
+NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
+
+
+def csv_field(col, data_type) -> "F.Column":
+    """One CSV field: text form of the value, quoted (quotes doubled) when needed; NULL as nothing."""
+    if isinstance(data_type, DateType):
+        text = F.date_format(col, "yyyy-MM-dd")
+    elif isinstance(data_type, StringType):
+        text = col
+    else:
+        text = col.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    formatted = F.when(text.rlike(NEEDS_QUOTES) | (text == ""), quoted).otherwise(text)
+    return F.coalesce(formatted, F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header, replacing what is at ``path``; returns the path."""
+    """Write ``df`` as CSV with a header, replacing what is at ``path``; returns the path.
+
+    Each line is built with built-in expressions, so the quoting rule is
+    exactly RFC 4180 plus quoting of outer white space. Lines are written with
+    the text writer; the first row of every partition (position 0 in
+    ``monotonically_increasing_id``) carries the header line, so every part
+    file starts with the header. An empty frame gives a header-only file.
+    """
+    header = ",".join(df.columns)
+    line = F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in df.schema.fields])
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    text = F.when(first_in_partition, F.concat(F.lit(header + "\n"), line)).otherwise(line)
+    out.select(text.alias("value")).write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    if not _has_content(df.sparkSession, path):
+        df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode(
+            "overwrite"
+        ).text(path)
     return path
 
 
+def _has_content(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(
+        st.getLen() > 0 and not st.getPath().getName().startswith(("_", "."))
+        for st in fs.listStatus(jpath)
+    )
+
+
 def read_csv_text(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Scan CSV files with a header, every column as text."""
     df = spark.read.options(**READ_OPTIONS).csv(path)

@@ -70,7 +70,7 @@ def test_transformed_csv_round_trip(spark, scratch):
     back = csv_io.read_csv(spark, path, TRANSFORMED)
     want = Counter(tuple(None if v == "" else v for v in r) for r in t.collect())
     assert _multiset(back) == want
-    header = open(next(p for p in __import__("glob").glob(f"{path}/part-*.csv")), encoding="utf-8").readline()
+    header = open(next(p for p in __import__("glob").glob(f"{path}/part-*")), encoding="utf-8").readline()
     assert header.strip() == ",".join(TRANSFORMED.fieldNames())
 
 
