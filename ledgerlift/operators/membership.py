@@ -27,21 +27,32 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _id_side(ids: DataFrame, key: str, carry: Sequence[str]) -> DataFrame:
+def id_set(ids: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
+    """An id set ready for membership joins: written once, broadcast when proven small.
+
+    Pass the result to ``exclude_ids``/``keep_ids``/``flag_ids`` with
+    ``prepared=True`` to reuse it across several joins.
+    """
     side = materialize(ids.select(F.col(key).alias(KEY), *carry), "ids")
     return bounded_broadcast(side)
 
 
+def _id_side(ids: DataFrame, key: str, carry: Sequence[str], prepared: bool = False) -> DataFrame:
+    return ids if prepared else id_set(ids, key, carry)
+
+
 def _condition(lines: DataFrame, side: DataFrame, key: str, null_safe: bool):
     return lines[key].eqNullSafe(side[KEY]) if null_safe else lines[key] == side[KEY]
 
 
-def exclude_ids(lines: DataFrame, ids: DataFrame, key: str, null_safe: bool = True) -> DataFrame:
+def exclude_ids(
+    lines: DataFrame, ids: DataFrame, key: str, null_safe: bool = True, prepared: bool = False
+) -> DataFrame:
     """Rows of ``lines`` whose ``key`` is not among ``ids[key]``.
 
     With ``null_safe`` a NULL key is removed when the id set holds NULL.
     """
-    side = _id_side(ids, key, [])
+    side = _id_side(ids, key, [], prepared)
     return lines.join(side, _condition(lines, side, key, null_safe), "left_anti")
 
 
@@ -60,9 +71,11 @@ def keep_ids(
     return lines.join(side, cond, "inner").drop(KEY)
 
 
-def flag_ids(lines: DataFrame, ids: DataFrame, key: str, flag: str, null_safe: bool = True) -> DataFrame:
+def flag_ids(
+    lines: DataFrame, ids: DataFrame, key: str, flag: str, null_safe: bool = True, prepared: bool = False
+) -> DataFrame:
     """``lines`` plus a boolean column ``flag``: whether the row's key is in the id set."""
-    side = _id_side(ids, key, []).withColumn("_member", F.lit(True))
+    side = _id_side(ids, key, [], prepared).withColumn("_member", F.lit(True))
     joined = lines.join(side, _condition(lines, side, key, null_safe), "left")
     return joined.withColumn(flag, F.col("_member").isNotNull()).drop(KEY, "_member")
 

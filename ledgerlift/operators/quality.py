@@ -44,8 +44,13 @@ def quality_metrics(
     transformed: DataFrame,
     excluded_ids: DataFrame,
     threshold_pct: float = THRESHOLD_PCT,
+    prepared: bool = False,
 ) -> DataFrame:
-    """One-row metrics frame; no row when ``transformed`` is empty."""
+    """One-row metrics frame; no row when ``transformed`` is empty.
+
+    ``excluded_ids`` holds ``transaction_id`` values, or an ``id_set`` of
+    them when ``prepared``.
+    """
     require_columns(transformed, ["transaction_id", "is_valid_transaction"], "transformed dataset")
     flagged = flag_ids(
         transformed.select("transaction_id", "is_valid_transaction"),
@@ -53,6 +58,7 @@ def quality_metrics(
         "transaction_id",
         "_excluded",
         null_safe=True,
+        prepared=prepared,
     )
     valid = F.col("is_valid_transaction") == 1
     agg = flagged.agg(
@@ -70,10 +76,10 @@ def quality_metrics(
     )
 
 
-def clean_lines(transformed: DataFrame, excluded_ids: DataFrame) -> DataFrame:
+def clean_lines(transformed: DataFrame, excluded_ids: DataFrame, prepared: bool = False) -> DataFrame:
     """Valid lines outside excluded transactions, without the validity flag."""
     valid = transformed.where(F.col("is_valid_transaction") == 1).select(*CLEAN_COLUMNS)
-    return exclude_ids(valid, excluded_ids, "transaction_id", null_safe=True)
+    return exclude_ids(valid, excluded_ids, "transaction_id", null_safe=True, prepared=prepared)
 
 
 def gate_message(invalid_pct: float, threshold_pct: float) -> str:

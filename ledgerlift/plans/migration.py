@@ -30,7 +30,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 
 from ledgerlift.operators.balances import account_summary, balance_validation
 from ledgerlift.operators.journal import FISCAL_YEAR, transform_journal
-from ledgerlift.operators.membership import materialize
+from ledgerlift.operators.membership import id_set, materialize
 from ledgerlift.operators.quality import (
     THRESHOLD_PCT,
     clean_lines,
@@ -109,7 +109,7 @@ def run_migration(
     publish(spark, lambda p: write_csv(transformed, p), join_path(out_dir, OUTPUTS["transformed"]))
     step("transformed")
 
-    validation = balance_validation(stored_journal, validation_limit)
+    validation = materialize(balance_validation(stored_journal, validation_limit), "validation")
     publish(spark, lambda p: write_csv(validation, p), join_path(out_dir, OUTPUTS["validation"]))
     step("validation")
 
@@ -117,14 +117,14 @@ def run_migration(
     publish(spark, lambda p: write_csv(summary, p), join_path(out_dir, OUTPUTS["summary"]))
     step("summary")
 
-    excluded = exclusion_ids(stored_journal, exclusion_limit)
-    rows = quality_metrics(transformed, excluded, threshold_pct).collect()
+    excluded = id_set(exclusion_ids(stored_journal, exclusion_limit), "transaction_id")
+    rows = quality_metrics(transformed, excluded, threshold_pct, prepared=True).collect()
     metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
     if not rows:
         return metrics
     enforce_gate(rows[0], threshold_pct)
 
-    clean = clean_lines(transformed, excluded)
+    clean = clean_lines(transformed, excluded, prepared=True)
     publish(spark, lambda p: write_report(spark, rows[0], clean, validation, p), join_path(out_dir, OUTPUTS["report"]))
     step("report")
     return metrics

@@ -33,13 +33,12 @@ NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
 def csv_field(col, data_type) -> "F.Column":
     """One CSV field: text form of the value, quoted (quotes doubled) when needed; NULL as nothing."""
     if isinstance(data_type, DateType):
-        text = F.date_format(col, "yyyy-MM-dd")
-    elif isinstance(data_type, StringType):
-        text = col
-    else:
-        text = col.cast("string")
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    formatted = F.when(text.rlike(NEEDS_QUOTES) | (text == ""), quoted).otherwise(text)
+        return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit(""))
+    if not isinstance(data_type, StringType):
+        # Numbers never hold a delimiter, quote, line break or outer space.
+        return F.coalesce(col.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
+    formatted = F.when(col.rlike(NEEDS_QUOTES) | (col == ""), quoted).otherwise(col)
     return F.coalesce(formatted, F.lit(""))
 
 
