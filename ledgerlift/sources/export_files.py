@@ -36,7 +36,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from ledgerlift.functions.money import MONEY
-from ledgerlift.operators.membership import small_side
 from ledgerlift.session import bounded_broadcast
 
 NULL_TOKENS = ("", "NA", "null")
@@ -84,13 +83,14 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     in its file), ``blank`` and ``record_start`` (first physical line of the
     line's record).
 
-    Both running aggregates (quote parity, last record start) are split into
-    chunks of ``chunk_lines`` lines: each chunk is ordered on its own, and a
-    small per-chunk table carries the state from earlier chunks of the file.
-    No task ever holds more than one chunk, however large a file is.
+    The running aggregates (quote parity, last record start) are computed per
+    chunk of ``chunk_lines`` lines, under both possible quote states at the
+    chunk's start, in one window pass. A small per-chunk table then finds each
+    chunk's real incoming state from the chunks before it, and one join picks
+    the matching values. The lines are shuffled once, and no task ever holds
+    more than one chunk, however large a file is.
     """
-    text = F.regexp_replace(F.col("line_text"), "\r$", "")
-    text = F.when(F.col("line_number") == 1, F.regexp_replace(text, r"^\x{FEFF}", "")).otherwise(text)
+    text = _clean_text(F.col("line_number"), F.col("line_text"))
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
     lines = csv_lines.select(
         "file_name",
@@ -99,38 +99,48 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
         F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).alias("chunk"),
     ).withColumn("q", quotes % 2)
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
-    before_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-
-    lines = lines.withColumn("q_in", F.coalesce(F.sum("q").over(before_in_chunk), F.lit(0)))
-    parity = lines.groupBy("file_name", "chunk").agg((F.sum("q") % 2).alias("chunk_q"))
-    parity = parity.select(
-        "file_name", "chunk", F.coalesce(F.sum("chunk_q").over(earlier_chunks), F.lit(0)).alias("q_carry")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("q_in", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
+    filled = F.trim("text") != ""
+    # Record starts if the chunk begins outside quotes (s0) or inside them (s1).
+    lines = lines.withColumn(
+        "s0", F.max(F.when((F.col("q_in") == 0) & filled, F.col("line_number"))).over(upto)
+    ).withColumn("s1", F.max(F.when((F.col("q_in") == 1) & filled, F.col("line_number"))).over(upto))
+
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = lines.groupBy("file_name", "chunk").agg(
+        (F.sum("q") % 2).alias("chunk_q"), F.max("s0").alias("last0"), F.max("s1").alias("last1")
     )
-    lines = lines.join(small_side(parity, "csv-parity"), ["file_name", "chunk"])
-    lines = lines.withColumn("open_before", ((F.col("q_carry") + F.col("q_in")) % 2) == 1).withColumn(
-        "blank", ~F.col("open_before") & (F.trim("text") == "")
-    )
-    starts = F.when(~F.col("open_before") & ~F.col("blank"), F.col("line_number"))
-    lines = lines.withColumn("start_in", F.max(starts).over(upto_in_chunk))
-    last = lines.groupBy("file_name", "chunk").agg(F.max("start_in").alias("last_start"))
-    last = last.select("file_name", "chunk", F.max("last_start").over(earlier_chunks).alias("start_carry"))
-    lines = lines.join(small_side(last, "csv-starts"), ["file_name", "chunk"])
+    chunks = chunks.withColumn("carry_q", F.coalesce(F.sum("chunk_q").over(earlier), F.lit(0)) % 2)
+    chunks = chunks.withColumn(
+        "last", F.when(F.col("carry_q") == 0, F.col("last0")).otherwise(F.col("last1"))
+    ).withColumn("start_carry", F.max("last").over(earlier))
+    lines = lines.join(chunks.select("file_name", "chunk", "carry_q", "start_carry"), ["file_name", "chunk"])
+
+    open_before = ((F.col("carry_q") + F.col("q_in")) % 2) == 1
+    start_in = F.when(F.col("carry_q") == 0, F.col("s0")).otherwise(F.col("s1"))
     return lines.select(
         "file_name",
         "line_number",
         "text",
-        "open_before",
-        "blank",
-        F.coalesce("start_in", "start_carry").alias("record_start"),
+        open_before.alias("open_before"),
+        (~open_before & ~filled).alias("blank"),
+        F.coalesce(start_in, F.col("start_carry")).alias("record_start"),
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    heads = lines.where(F.col("line_number") == 1).select(
-        "file_name", F.col("text").alias("header"), csv_fields(F.col("text")).alias("names")
+def _clean_text(line_number, line_text):
+    text = F.regexp_replace(line_text, "\r$", "")
+    return F.when(line_number == 1, F.regexp_replace(text, r"^\x{FEFF}", "")).otherwise(text)
+
+
+def _headers(csv_lines: DataFrame) -> DataFrame:
+    """Each file's header (its first line), read straight from the raw lines."""
+    first = csv_lines.where(F.col("line_number") == 1).select(
+        "file_name", _clean_text(F.col("line_number"), F.col("line_text")).alias("text")
     )
+    heads = first.select("file_name", F.col("text").alias("header"), csv_fields(F.col("text")).alias("names"))
     names = F.transform("names", lambda n: F.trim(n))
     return heads.withColumn("names", names)
 
@@ -166,7 +176,7 @@ def _field(name: str):
 def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every data record with its typed values, ``accepted`` flag and rejection ``reason``."""
     lines = physical_lines(csv_lines, chunk_lines)
-    headers = bounded_broadcast(_headers(lines))
+    headers = bounded_broadcast(_headers(csv_lines))
     records = _records(lines).withColumn("fields", csv_fields(F.col("record_text")))
     joined = records.join(headers, "file_name", "left")
     tid, acct, amt = _field("transaction_id"), _field("account_number"), _field("amount")
@@ -241,7 +251,7 @@ def file_summary(csv_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if("accepted").alias("accepted"),
     )
-    heads = _headers(physical_lines(csv_lines)).select("file_name", "header")
+    heads = _headers(csv_lines).select("file_name", "header")
     return (
         physical.join(heads, "file_name", "left")
         .join(per_file, "file_name", "left")
