@@ -60,3 +60,25 @@ def test_repartitioning_changes_nothing(spark, rows):
     m1 = quality.quality_metrics(one, quality.exclusion_ids(j.coalesce(1))).collect()
     m2 = quality.quality_metrics(many, quality.exclusion_ids(j.repartition(5))).collect()
     assert m1 == m2
+
+
+names = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\r\té€ß') + ["x"]), min_size=0, max_size=12),
+)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.integers(-5, 5), names), min_size=0, max_size=15))
+def test_csv_round_trip(spark, tmp_path_factory, values):
+    from ledgerlift.sources.csv_io import read_csv, write_csv
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    df = spark.createDataFrame(values, schema)
+    path = str(tmp_path_factory.mktemp("csv") / "out")
+    write_csv(df.repartition(3), path)
+    back = read_csv(spark, path, schema)
+    # Empty text reads back as NULL; everything else is kept byte for byte.
+    want = Counter((i, None if n == "" else n) for i, n in values)
+    assert Counter(tuple(r) for r in back.collect()) == want
