@@ -325,11 +325,12 @@ def ledger_tables_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_tables_load_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each ledger table only when absent; a second call keeps the stored rows."""
+    """Load each ledger table only when absent; a second call with a changed source keeps the stored rows."""
     j, a = _inputs(spark, folder)
     warehouse = _warehouse(spark)
     tables.load_if_absent(spark, {"accounts": a, "journal_entries": j}, warehouse)
-    tables.load_if_absent(spark, {"accounts": a, "journal_entries": j.limit(0)}, warehouse)
+    # The source now holds every row twice; the stored table must not change.
+    tables.load_if_absent(spark, {"accounts": a, "journal_entries": j.unionByName(j)}, warehouse)
     return tables.read_stored(spark, warehouse, "journal_entries", JOURNAL_COLUMNS)
 
 

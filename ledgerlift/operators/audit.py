@@ -91,7 +91,7 @@ def amount_anomaly_lines(journal: DataFrame, accounts: DataFrame, year: int = FI
 
     scored = (
         lines.join(small_side(spread, "spread"), "account_number", "left")
-        .join(kinds, ["account_number", "memo_kind"], "left")
+        .join(small_side(kinds, "memo-kinds"), ["account_number", "memo_kind"], "left")
         .join(small_side(per_account, "account-lines"), "account_number", "left")
         .join(chart, "account_number", "left")
     )
