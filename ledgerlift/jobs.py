@@ -411,14 +411,17 @@ def csv_balance_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The report's numbered text lines (title, metrics, clean lines, unbalanced listing)."""
+    """The report's numbered text lines (title, metrics, clean lines, unbalanced listing).
+
+    No lines when the journal is empty or the quality gate fails, since no
+    report is written then.
+    """
     j, a = _inputs(spark, folder)
     transformed = journal.transform_journal(j, a)
     excluded = quality.exclusion_ids(j)
     row = quality.quality_metrics(transformed, excluded).first()
-    if row is None:
+    if row is None or not row["passed"]:
         return spark.createDataFrame([], report.REPORT_SCHEMA)
-    quality.enforce_gate(row)
     return report.report_lines(
         spark, row, quality.clean_lines(transformed, excluded), balances.balance_validation(j)
     )

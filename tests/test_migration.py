@@ -68,3 +68,12 @@ def test_restart_with_failing_gate_has_no_report(spark, scratch, data_root):
     j, a = read_journal(spark, folder), read_accounts(spark, folder)
     got = migration.restart_after_stop(spark, j, a, f"{scratch}/out", f"{scratch}/wh", "validation")
     assert sorted(r.output_name for r in got.collect()) == ["summary", "transformed", "validation"]
+
+
+def test_report_text_has_no_lines_when_gate_fails(spark, data_root):
+    from ledgerlift import jobs
+
+    assert jobs.quality_report_text(spark, f"{data_root}/sf0.001").count() == 0
+    lines = jobs.quality_report_text(spark, f"{data_root}/sf0.01").orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
+    assert lines[0].line_text == "=== Data Migration Valid Transactions Report ==="

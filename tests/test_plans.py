@@ -22,7 +22,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_shape(spark, data_root, name):
-    # At sf0.001 the quality gate fails, so the report text is built on sf0.01.
+    # At sf0.001 the quality gate fails and no report lines exist, so the report text is built on sf0.01.
     folder = "sf0.01" if name == "quality_report_text" else "sf0.001"
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/{folder}"))
     assert "CartesianProduct" not in plan
