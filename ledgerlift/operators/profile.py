@@ -12,9 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-PROFILE_COLUMNS = ["column_name", "rows_total", "nulls", "distinct_values", "min_text", "max_text"]
-
-
 def utc_wall_clock(ts: Column) -> Column:
     """An instant as a ``timestamp_ntz`` holding its UTC wall-clock time, whatever the session zone."""
     micros = F.unix_micros(ts)

@@ -33,7 +33,7 @@ from ledgerlift.operators.quality import METRIC_COLUMNS, THRESHOLD_PCT
 from ledgerlift.schema import CORRECTIONS, CSV_LINES, JOURNAL, JOURNAL_COLUMNS, TRANSFORMED_COLUMNS
 from ledgerlift.session import join_path, path_exists
 from ledgerlift.sources import export_files
-from ledgerlift.streaming.sinks import epoch_path, epoch_sink, latest_by_key, write_epoch
+from ledgerlift.streaming.sinks import epoch_sink, latest_by_key, write_epoch
 
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -343,13 +343,4 @@ def stream_csv_ingest(
     return (
         spark.read.parquet(loaded).select(*export_files.LOADED_COLUMNS),
         spark.read.parquet(rejected).drop("epoch"),
-    )
-
-
-def landed_epochs(spark: SparkSession, path: str) -> int:
-    """How many micro-batches an epoch sink holds (for monitoring)."""
-    return spark.read.parquet(path).select("epoch").distinct().count() if path_exists(spark, path) else 0
-
-
-def epoch_folder(path: str, epoch_id: int) -> str:
-    return epoch_path(path, epoch_id)
+    )
\ No newline at end of file
