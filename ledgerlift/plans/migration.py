@@ -39,7 +39,7 @@ from ledgerlift.operators.quality import (
 )
 from ledgerlift.plans.report import write_report
 from ledgerlift.schema import JOURNAL_COLUMNS
-from ledgerlift.session import delete_path, join_path, path_exists, rename_path
+from ledgerlift.session import delete_path, join_path, path_exists, rename_path, spread
 from ledgerlift.sources.csv_io import read_csv_text, write_csv
 from ledgerlift.sources.tables import load_if_absent, read_stored
 
@@ -104,7 +104,7 @@ def run_migration(
 
     # Written once to the shared folder and reused by every later step, so the
     # join and the date parsing run once per migration instead of four times.
-    transformed = materialize(transform_journal(stored_journal, stored_accounts, year), "transformed")
+    transformed = materialize(spread(transform_journal(stored_journal, stored_accounts, year)), "transformed")
     publish(spark, lambda p: write_csv(transformed, p), join_path(out_dir, OUTPUTS["transformed"]))
     step("transformed")
 

@@ -42,15 +42,26 @@ def _as_text(df: DataFrame, name: str):
     return F.coalesce(text, F.lit(NULL_TOKEN))
 
 
+def column_widths(df: DataFrame) -> list[int]:
+    """Width of each column: its longest text value or its name, from one aggregate."""
+    cols = df.columns
+    row = df.agg(*[F.max(F.length(_as_text(df, c))).alias(f"w{i}") for i, c in enumerate(cols)]).first()
+    return [max(len(c), (row[f"w{i}"] or 0)) for i, c in enumerate(cols)]
+
+
+def header_line(columns: list[str], widths: list[int]) -> str:
+    return " ".join(c.rjust(w) for c, w in zip(columns, widths))
+
+
+def aligned_line(df: DataFrame, widths: list[int]):
+    """The row's values as text, each right-aligned to its column's width."""
+    return F.concat_ws(" ", *[F.lpad(_as_text(df, c), w, " ") for c, w in zip(df.columns, widths)])
+
+
 def fixed_width(df: DataFrame) -> tuple[str, DataFrame]:
     """(header line, frame with ``line_text`` plus the original columns) with aligned columns."""
-    cols = df.columns
-    texts = df.select(*cols, *[_as_text(df, c).alias(f"_t{i}") for i, c in enumerate(cols)])
-    widths_row = texts.agg(*[F.max(F.length(f"_t{i}")).alias(f"w{i}") for i in range(len(cols))]).first()
-    widths = [max(len(c), (widths_row[f"w{i}"] or 0)) for i, c in enumerate(cols)]
-    header = " ".join(c.rjust(w) for c, w in zip(cols, widths))
-    line = F.concat_ws(" ", *[F.lpad(F.col(f"_t{i}"), w, " ") for i, w in enumerate(widths)])
-    return header, texts.select(*cols, line.alias("line_text"))
+    widths = column_widths(df)
+    return header_line(df.columns, widths), df.select(*df.columns, aligned_line(df, widths).alias("line_text"))
 
 
 def numbered(df: DataFrame, order: list, first_line: int) -> DataFrame:
@@ -112,28 +123,33 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
     """Write the report as UTF-8 text, in line order across ordered part files.
 
     One range-partitioned sort orders every line by (section, position, the
-    clean line's columns); no line numbers are needed to write it.
+    clean line's columns); the clean lines' text is rendered after the sort,
+    so the sort's sampling pass reads only the typed columns.
     """
     head = _head(metrics_row)
-    clean_header, clean_text = fixed_width(clean)
-    head.append(clean_header)
+    widths = column_widths(clean)
+    head.append(header_line(clean.columns, widths))
     val_header, val_text = fixed_width(validation)
     cols = clean.columns
     keyed_schema = StructType(
         [StructField("_s", LongType()), StructField("_i", LongType())]
         + [StructField(c, clean.schema[c].dataType) for c in cols]
-        + [StructField("line_text", StringType())]
+        + [StructField("fixed_text", StringType())]
     )
     fixed = [(0, i, *([None] * len(cols)), t) for i, t in enumerate(head)]
     fixed += [(2, i, *([None] * len(cols)), t) for i, t in enumerate(["", VALIDATION_HEADING, val_header])]
-    body = clean_text.select(F.lit(1).cast("bigint").alias("_s"), F.lit(0).cast("bigint").alias("_i"), *cols, "line_text")
+    body = clean.select(
+        F.lit(1).cast("bigint").alias("_s"), F.lit(0).cast("bigint").alias("_i"), *cols,
+        F.lit(None).cast("string").alias("fixed_text"),
+    )
     listing = val_text.select(
         F.lit(3).cast("bigint").alias("_s"),
         F.row_number().over(Window.orderBy(F.asc_nulls_first("transaction_id"))).cast("bigint").alias("_i"),
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in cols],
-        "line_text",
+        F.col("line_text").alias("fixed_text"),
     )
     keyed = spark.createDataFrame(fixed, keyed_schema).unionByName(body).unionByName(listing)
     order = [F.col("_s"), F.col("_i"), *[F.asc_nulls_first(c) for c in cols]]
-    keyed.orderBy(*order).select("line_text").write.mode("overwrite").text(path)
+    line = F.coalesce(F.col("fixed_text"), aligned_line(clean, widths))
+    keyed.orderBy(*order).select(line.alias("line_text")).write.mode("overwrite").text(path)
     return path

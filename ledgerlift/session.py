@@ -90,4 +90,14 @@ def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> D
     handling) instead.
     """
     n = df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if n <= limit_rows else df
\ No newline at end of file
+    return F.broadcast(df) if n <= limit_rows else df
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Only a frame with fewer partitions than that (a small input read as one
+    file, say) is repartitioned; a large input already has more partitions
+    and passes through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
