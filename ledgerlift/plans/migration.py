@@ -39,7 +39,7 @@ from ledgerlift.operators.quality import (
 )
 from ledgerlift.plans.report import write_report
 from ledgerlift.schema import JOURNAL_COLUMNS
-from ledgerlift.session import delete_path, join_path, path_exists, rename_path, spread
+from ledgerlift.session import join_path, make_dirs, path_exists, rename_path, spread
 from ledgerlift.sources.csv_io import read_csv_text, write_csv
 from ledgerlift.sources.tables import load_if_absent, read_stored
 
@@ -62,19 +62,20 @@ class MigrationStopped(RuntimeError):
 def publish(spark: SparkSession, write: Callable[[str], object], final_path: str) -> str:
     """Write an output next to ``final_path`` and swap it in by rename.
 
-    Readers see the old output or the new one, never a mix. The temporary and
-    the replaced folders are made by this call and removed by it.
+    Readers see the old output or the new one, never a mix. A replaced
+    output is moved, not deleted, to ``_replaced/<name>-<token>`` beside it
+    (Spark readers skip folders starting with ``_``), so an earlier run's
+    data is never removed.
     """
     token = uuid.uuid4().hex[:12]
-    fresh = f"{final_path}.tmp-{token}"
+    parent, name = final_path.rstrip("/").rsplit("/", 1)
+    fresh = join_path(parent, f"_writing-{name}-{token}")
     write(fresh)
-    old = f"{final_path}.old-{token}"
-    had_old = path_exists(spark, final_path)
-    if had_old:
-        rename_path(spark, final_path, old)
+    if path_exists(spark, final_path):
+        replaced = join_path(parent, "_replaced")
+        make_dirs(spark, replaced)
+        rename_path(spark, final_path, join_path(replaced, f"{name}-{token}"))
     rename_path(spark, fresh, final_path)
-    if had_old:
-        delete_path(spark, old)
     return final_path
 
 

@@ -12,7 +12,7 @@ from micro import accounts_df, journal_df
 
 
 def _outputs(out):
-    return sorted(os.path.basename(p) for p in glob.glob(f"{out}/*") if not os.path.basename(p).startswith("."))
+    return sorted(os.path.basename(p) for p in glob.glob(f"{out}/*") if not os.path.basename(p).startswith(("_", ".")))
 
 
 def _report_text(out):
@@ -77,3 +77,14 @@ def test_report_text_has_no_lines_when_gate_fails(spark, data_root):
     lines = jobs.quality_report_text(spark, f"{data_root}/sf0.01").orderBy("line_no").collect()
     assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
     assert lines[0].line_text == "=== Data Migration Valid Transactions Report ==="
+
+
+def test_rerun_keeps_replaced_outputs_aside(spark, scratch):
+    for _ in range(2):
+        migration.run_migration(
+            spark, journal_df(spark), accounts_df(spark), f"{scratch}/out", f"{scratch}/wh", threshold_pct=25.0
+        )
+    assert _outputs(f"{scratch}/out") == ["report.txt", "summary.csv", "transformed.csv", "validation.csv"]
+    assert len(os.listdir(f"{scratch}/out/_replaced")) == 4
+    counts = {r.output_name: r.row_count for r in migration.output_counts(spark, f"{scratch}/out").collect()}
+    assert counts["transformed"] == 16
