@@ -1,4 +1,7 @@
-"""The 16-line micro ledger covering each semantic corner case."""
+"""The 16-line micro ledger covering each semantic corner case.
+
+All accounts, amounts and dates here are made up for the tests.
+"""
 
 from decimal import Decimal
 
