@@ -1,14 +1,18 @@
 """Stored ledger tables: load, load-if-absent, batch append, drop and SQL.
 
-A stored table is a Parquet folder ``<warehouse>/<name>`` registered in the
-session catalog under ``<name>``. Spark's file committer writes ``_SUCCESS``
-only when a write job commits, so a folder without it is an interrupted load
-and counts as absent: no later run mistakes a partial table for a complete
-one. Tables are registered by path, so a new session finds them again.
+A stored table lives under ``<warehouse>/<name>``: every load writes a new
+``version-<time>-<id>`` Parquet folder there and the session catalog entry
+``<name>`` points at the newest completed version. Spark's file committer
+writes ``_SUCCESS`` only when a write job commits, so a version without it is
+an interrupted load and is ignored: no later run mistakes a partial table for
+a complete one, and a failed reload leaves the previous version in use.
+Replaced versions are kept, never deleted. Tables are registered by path, so
+a new session finds them again.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +32,23 @@ def table_location(warehouse: str, name: str) -> str:
     return join_path(warehouse, name)
 
 
+VERSION_PREFIX = "version-"
+
+
+def current_version(spark: SparkSession, warehouse: str, name: str) -> str | None:
+    """Path of the newest completed version of the table, or None."""
+    base = table_location(warehouse, name)
+    versions = [d for d in list_dirs(spark, base) if d.startswith(VERSION_PREFIX)]
+    for version in sorted(versions, reverse=True):
+        path = join_path(base, version)
+        if path_exists(spark, join_path(path, SUCCESS)):
+            return path
+    return None
+
+
 def is_complete(spark: SparkSession, warehouse: str, name: str) -> bool:
     """Whether a committed write of the table exists."""
-    return path_exists(spark, join_path(table_location(warehouse, name), SUCCESS))
+    return current_version(spark, warehouse, name) is not None
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -39,16 +57,21 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register(spark: SparkSession, warehouse: str, name: str) -> None:
-    """Register the stored folder under ``name`` in the session catalog."""
+    """Register the newest completed version under ``name`` in the session catalog."""
     drop_table(spark, name)
-    location = table_location(warehouse, name).replace("'", "\\'")
+    location = current_version(spark, warehouse, name).replace("'", "\\'")
     spark.sql(f"CREATE TABLE {_ident(name)} USING parquet LOCATION '{location}'")
 
 
 def load_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> DataFrame:
-    """Replace the stored table with ``df`` (columns and types as given) and return it read back."""
+    """Replace the stored table with ``df`` (columns and types as given) and return it read back.
+
+    The catalog entry is dropped first; the rows go to a new version folder,
+    which becomes current only once its write has committed.
+    """
     drop_table(spark, name)
-    df.write.mode("overwrite").parquet(table_location(warehouse, name))
+    version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(join_path(table_location(warehouse, name), version))
     register(spark, warehouse, name)
     return spark.table(name)
 
@@ -77,7 +100,11 @@ def load_if_absent(
 
 
 def read_stored(spark: SparkSession, warehouse: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_location(warehouse, name))
+    """The newest completed version of a stored table."""
+    location = current_version(spark, warehouse, name)
+    if location is None:
+        raise FileNotFoundError(f"no completed version of table {name} under {warehouse}")
+    df = spark.read.parquet(location)
     return df.select(*columns) if columns else df
 
 

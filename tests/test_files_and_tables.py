@@ -37,8 +37,9 @@ def test_load_replaces_and_load_if_absent_keeps(spark, scratch):
 def test_interrupted_load_counts_as_absent(spark, scratch):
     import os
 
-    os.makedirs(os.path.join(scratch, "accounts"))
-    open(os.path.join(scratch, "accounts", "part-00000.parquet"), "wb").close()
+    # A made-up interrupted load: a version folder with a part file and no _SUCCESS.
+    os.makedirs(os.path.join(scratch, "accounts", "version-999999999999999-x"))
+    open(os.path.join(scratch, "accounts", "version-999999999999999-x", "part-00000.parquet"), "wb").close()
     assert not tables.is_complete(spark, scratch, "accounts")
     assert tables.load_if_absent(spark, {"accounts": accounts_df(spark)}, scratch) == {"accounts": True}
     assert tables.read_stored(spark, scratch, "accounts").count() == 5
