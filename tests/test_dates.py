@@ -55,3 +55,37 @@ def test_timestamp_date_law(spark, data_root):
     t = jobs.coerce_timestamps(spark, folder)
     bad = d.join(t, "raw_text").where(~F.col("txn_date").eqNullSafe(F.to_date("txn_ts")))
     assert bad.count() == 0
+
+
+def _python_reading(text):
+    """Independent reading of a date text with Python's datetime, for comparison."""
+    import re
+
+    t = text.rstrip(" ")
+    m = re.fullmatch(
+        r"(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?", t, re.ASCII
+    )
+    if not m:
+        return None
+    y, mo, d, hh, mi, ss, frac, zone = m.groups()
+    try:
+        base = dt.datetime(int(y), int(mo), int(d), int(hh or 0), int(mi or 0), int(ss or 0), int((frac or "").ljust(6, "0")[:6] or 0))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = -1 if zone[0] == "-" else 1
+        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        if hours > 23 or minutes > 59:
+            return None
+        base -= sign * dt.timedelta(hours=hours, minutes=minutes)
+    return base
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_every_date_text_matches_python(spark, data_root, folder):
+    from ledgerlift import jobs
+
+    rows = jobs.coerce_timestamps(spark, f"{data_root}/{folder}").collect()
+    assert rows
+    for r in rows:
+        assert r.txn_ts == _python_reading(r.raw_text), r.raw_text
