@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.money import MONEY
+from ledgerlift.operators.membership import materialize
 
 # Relative standard deviation of the distinct-count sketch: 1%, so the 5%
 # error bound is five standard deviations away.
@@ -63,8 +64,9 @@ def approx_amount_quantiles(journal: DataFrame) -> DataFrame:
 
 def approx_heavy_accounts(journal: DataFrame, share: float = 0.01) -> DataFrame:
     """Accounts (NULL included) holding at least ``share`` of all journal rows."""
-    counts = journal.groupBy("account_number").agg(F.count(F.lit(1)).alias("est_lines"))
-    # The table's row count: one number brought to the driver from the small per-account counts.
+    # One pass over the journal: per-account counts (partially aggregated) are
+    # written once; the table's row count is their sum, one number for the driver.
+    counts = materialize(journal.groupBy("account_number").agg(F.count(F.lit(1)).alias("est_lines")), "heavy")
     total_rows = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(share * total_rows))
 
