@@ -105,7 +105,9 @@ def run_migration(
 
     # Written once to the shared folder and reused by every later step, so the
     # join and the date parsing run once per migration instead of four times.
-    transformed = materialize(spread(transform_journal(stored_journal, stored_accounts, year)), "transformed")
+    transformed = materialize(
+        spread(transform_journal(stored_journal, stored_accounts, year), stored_journal), "transformed"
+    )
     publish(spark, lambda p: write_csv(transformed, p), join_path(out_dir, OUTPUTS["transformed"]))
     step("transformed")
 

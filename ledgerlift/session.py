@@ -99,12 +99,14 @@ def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> D
     n = df.limit(limit_rows + 1).count()
     return F.broadcast(df) if n <= limit_rows else df
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``df`` spread over at least the cluster's default parallelism.
 
-    Only a frame with fewer partitions than that (a small input read as one
-    file, say) is repartitioned; a large input already has more partitions
+    Only when ``source`` (a plain scan feeding ``df``; ``df`` itself when not
+    given) has fewer partitions than that, a small input read as one file
+    say, is ``df`` repartitioned; a large input already has more partitions
     and passes through unchanged, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    probe = df if source is None else source
+    return df.repartition(cores) if probe.rdd.getNumPartitions() < cores else df
