@@ -90,3 +90,31 @@ def test_daily_totals_under_watermark(spark, scratch, tables):
     assert got and all(r.lines > 0 for r in got)
     days = [r.txn_date for r in got]
     assert len(days) == len(set(days))
+
+
+def test_watermark_closes_days_and_drops_late_lines(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerlift.schema import JOURNAL
+
+    def batch(rows):
+        # Made-up journal lines for the watermark test.
+        return spark.createDataFrame(
+            [(i, 1, d, 1, Decimal(a), None, 1, dt.datetime(2024, 6, 1)) for i, (d, a) in enumerate(rows)], JOURNAL
+        )
+
+    landing = f"{scratch}/landing"
+    batch([("2024-01-01", "10.00"), ("2024-01-01", "-4.00")]).coalesce(1).write.parquet(landing)
+    import time
+
+    time.sleep(1.1)
+    # Day 6 moves the watermark (3 days behind) past the end of day 1; day 1
+    # closes in the next micro-batch (day 7), so the day-1 line after it is late.
+    for day in ("2024-01-06", "2024-01-07"):
+        batch([(day, "7.00")]).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)
+    batch([("2024-01-01", "99.00")]).coalesce(1).write.mode("append").parquet(landing)
+    got = {r.txn_date: (r.lines, r.debits, r.credits) for r in
+           streams.stream_daily_totals_watermark(spark, landing, f"{scratch}/out").collect()}
+    assert got == {dt.date(2024, 1, 1): (2, Decimal("10.00"), Decimal("4.00"))}
