@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlift.operators.membership import materialize
 
-MAX_ROUNDS = 64
+# Large-star/small-star needs O(log^2 n) rounds; this cap is far above that for any chart size.
+MAX_ROUNDS = 400
 
 
 def _edges_from_transactions(journal: DataFrame) -> tuple[DataFrame, DataFrame]:
