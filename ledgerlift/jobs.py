@@ -456,3 +456,8 @@ def orphan_account_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Lines on unknown accounts with a chart account suggested from memo and amount."""
     j, a = _inputs(spark, folder)
     return audit.orphan_account_suggestion(j, a)
+
+
+def period_close_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per posting month: transactions, unbalanced ones, lines, late lines and whether it can close."""
+    return periods.period_close_check(read_journal(spark, folder))

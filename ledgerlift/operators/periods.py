@@ -215,3 +215,81 @@ WITH d AS (
 SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, count(*) AS late_lines,
        coalesce(sum(abs(amount)), 0) AS late_amount, CAST(max(lag_days) AS INT) AS max_lag_days
 FROM l WHERE lag_days > 30 GROUP BY 1"""
+
+
+CLOSE_DAYS = 10
+
+
+def period_close_check(journal: DataFrame, close_days: int = CLOSE_DAYS) -> DataFrame:
+    """Per posting month: can the period be signed off?
+
+    A transaction belongs to the month of its earliest readable date (NULL
+    month when none is readable); it is unbalanced when its raw debits and
+    credits differ. A line belongs to the month of its own date and is late
+    when it was loaded (UTC date) more than ``close_days`` days after the
+    month's last day. ``closed`` holds when the month has no unbalanced
+    transaction and no late line. Both sides are aggregated before they
+    meet, so the final join is between two tables of one row per month.
+    """
+    dated = journal.select(
+        "transaction_id", "amount", "loaded_at", normalize_date("transaction_date").alias("d")
+    )
+    per_txn = (
+        dated.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.min("d").alias("first_date"),
+            total(debit("amount")).alias("dr"),
+            total(credit("amount")).alias("cr"),
+        )
+        .groupBy(month_start("first_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if(F.col("dr") != F.col("cr")).alias("unbalanced_transactions"),
+        )
+    )
+    deadline = F.date_add(F.last_day("d"), close_days)
+    per_line = dated.groupBy(month_start("d").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("d").isNotNull() & (utc_date_of("loaded_at") > deadline)).alias("late_lines"),
+    )
+    joined = per_line.join(per_txn, per_line["month"].eqNullSafe(per_txn["month"]), "full")
+    month = F.coalesce(per_line["month"], per_txn["month"])
+    unbalanced = F.coalesce(F.col("unbalanced_transactions"), F.lit(0)).cast("bigint")
+    late = F.coalesce(F.col("late_lines"), F.lit(0)).cast("bigint")
+    return joined.select(
+        month.alias("month"),
+        F.coalesce(F.col("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
+        unbalanced.alias("unbalanced_transactions"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        late.alias("late_lines"),
+        ((unbalanced == 0) & (late == 0)).alias("closed"),
+    )
+
+
+PERIOD_CLOSE_CHECK_SQL = f"""
+WITH d AS (
+  SELECT j.transaction_id, j.amount, j.loaded_at, {duckdb_date_sql('j.transaction_date')} AS d
+  FROM journal_entries j
+), t AS (
+  SELECT transaction_id, min(d) AS first_date,
+         sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS dr,
+         sum(CASE WHEN amount < 0 THEN -amount ELSE 0 END) AS cr
+  FROM d WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+), pt AS (
+  SELECT CAST(date_trunc('month', first_date) AS DATE) AS month, count(*) AS transactions,
+         count(*) FILTER (WHERE dr <> cr) AS unbalanced_transactions
+  FROM t GROUP BY 1
+), pl AS (
+  SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS lines,
+         count(*) FILTER (WHERE d IS NOT NULL
+           AND CAST(timezone('UTC', loaded_at) AS DATE) > last_day(d) + INTERVAL 10 DAY) AS late_lines
+  FROM d GROUP BY 1
+)
+SELECT coalesce(pl.month, pt.month) AS month,
+       CAST(coalesce(pt.transactions, 0) AS BIGINT) AS transactions,
+       CAST(coalesce(pt.unbalanced_transactions, 0) AS BIGINT) AS unbalanced_transactions,
+       CAST(coalesce(pl.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(pl.late_lines, 0) AS BIGINT) AS late_lines,
+       coalesce(pt.unbalanced_transactions, 0) = 0 AND coalesce(pl.late_lines, 0) = 0 AS closed
+FROM pl FULL JOIN pt ON pl.month IS NOT DISTINCT FROM pt.month"""

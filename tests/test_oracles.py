@@ -37,6 +37,7 @@ PAIRS = {
     "top_accounts_by_activity": periods.TOP_ACCOUNTS_BY_ACTIVITY_SQL,
     "batch_load_summary": periods.BATCH_LOAD_SUMMARY_SQL,
     "late_loaded_lines": periods.LATE_LOADED_LINES_SQL,
+    "period_close_check": periods.PERIOD_CLOSE_CHECK_SQL,
     "journal_exact_dedup": dedup.JOURNAL_EXACT_DEDUP_SQL,
     "journal_resent_dedup": dedup.JOURNAL_RESENT_DEDUP_SQL,
     "possible_duplicate_entries": dedup.POSSIBLE_DUPLICATE_ENTRIES_SQL,
