@@ -461,3 +461,10 @@ def orphan_account_suggestion(spark: SparkSession, folder: str) -> DataFrame:
 def period_close_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per posting month: transactions, unbalanced ones, lines, late lines and whether it can close."""
     return periods.period_close_check(read_journal(spark, folder))
+
+
+def corrected_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality metrics and gate verdict recomputed after the corrections feed is applied."""
+    merged = corrections.merge_corrections(read_journal(spark, folder), read_corrections(spark, folder))
+    transformed = journal.transform_journal(merged, read_accounts(spark, folder))
+    return quality.quality_metrics(transformed, quality.exclusion_ids(merged))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.membership import materialize
+from ledgerlift.operators.quality import QUALITY_REPORT_SQL
 from ledgerlift.session import bounded_broadcast
 
 KEY = ["transaction_id", "line_number"]
@@ -191,3 +192,8 @@ JOURNAL_STATE_AS_OF_SQL = (
     .replace("FROM journal_entries j", "FROM journal_now j")
     .replace("FROM journal_corrections WHERE", "FROM corrections_now WHERE")
 )
+
+# Quality metrics over the corrected journal: the merge feeds the quality SQL.
+CORRECTED_QUALITY_REPORT_SQL = (
+    f"WITH journal_entries AS ({CORRECTIONS_MERGE_SQL}), {QUALITY_REPORT_SQL.strip()[len('WITH '):]}"
+)

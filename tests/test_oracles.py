@@ -46,6 +46,7 @@ PAIRS = {
     "corrections_orphans": corrections.CORRECTIONS_ORPHANS_SQL,
     "corrections_merge": corrections.CORRECTIONS_MERGE_SQL,
     "journal_state_as_of": corrections.JOURNAL_STATE_AS_OF_SQL,
+    "corrected_quality_report": corrections.CORRECTED_QUALITY_REPORT_SQL,
     "approx_heavy_accounts": approx.APPROX_HEAVY_ACCOUNTS_SQL,
     "journal_profile": profile.JOURNAL_PROFILE_SQL,
 }
