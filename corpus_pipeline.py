@@ -16,14 +16,14 @@ from ledgerlift.llm.mixing import cycled_weights, mix_sources
 from ledgerlift.llm.ngram_join import similar_documents
 from ledgerlift.llm.packing import pack_documents
 from ledgerlift.llm.staging import Stage
-from ledgerlift.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerlift.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 TOXIC_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the folder's labels holds for clean."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A chart of accounts or a list of unbalanced transactions is normally far
 # below this; above it the join falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
+# The same side's largest size, so that few but very long rows are not broadcast either.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -89,15 +91,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``limit_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT, limit_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving that its rows and bytes are within the bounds.
 
-    The check reads at most ``limit_rows + 1`` rows. Above the bound the frame
-    is returned unmarked and Spark plans a shuffle join (with adaptive skew
-    handling) instead.
+    The check reads at most ``limit_rows + 1`` rows and takes their length as
+    JSON for their size. Above a bound the frame is returned unmarked and
+    Spark plans a shuffle join (with adaptive skew handling) instead.
     """
-    n = df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if n <= limit_rows else df
+    size = F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    n, held = df.limit(limit_rows + 1).agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(df) if n <= limit_rows and held <= limit_bytes else df
+
 
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``df`` spread over at least the cluster's default parallelism.
