@@ -7,7 +7,8 @@ a bounded sample of labelled texts.
 
 Toxic words are few in a long text, so an average over all of it would hide
 them: the model reads passages of ``PASSAGE_WORDS`` words, and the most toxic
-passage gives a text its score.
+passage gives a text its score. A word counts where it first occurs, so that
+a harmless word does not add up by being repeated.
 """
 
 from __future__ import annotations
@@ -22,21 +23,27 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PASSAGE_WORDS = 48
-HOP_WORDS = 24
+PASSAGE_WORDS = 24
+HOP_WORDS = 12
 # Labelled texts of each class that the model learns from, and passages of each.
 SAMPLE_DOCS = 3000
-SAMPLE_PASSAGES = 12
+SAMPLE_PASSAGES = 8
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 WIDTH = 8
-EPOCHS = 4
+EPOCHS = 5
+RATE = 1.0
 BATCH = 256
 KEPT_WORDS = 400_000
 
 PARTS = re.compile(r"\w+")
 
 
+def distinct_words(text: str | None) -> list[str]:
+    """The words of a text in the order in which they first occur."""
+    return list(dict.fromkeys((text or "").split()))
+
+
 def subwords(word: str) -> list[int]:
     """Buckets of a raw word's parts and their character n-grams, with marks for the ends."""
     grams = []
@@ -79,7 +86,7 @@ class ToxicityModel:
         """Log odds of the most toxic passage; an empty text has the model's offset."""
         if self._weights is None:
             self._weights = _Weights(self.buckets)
-        words = (text or "").split()
+        words = distinct_words(text)
         if not words:
             return self.bias
         sums = np.zeros(len(words) + 1)
@@ -94,16 +101,24 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.log_odds(text) + self.shift, -30, 30))))
 
 
-def _passages(texts: list[str], toxic: np.ndarray, rng: np.random.Generator) -> tuple[list[list[str]], np.ndarray]:
-    found, labels = [], []
-    for text, label in zip(texts, toxic):
-        words = text.split()
+def _passages(texts: list[str], rng: np.random.Generator) -> tuple[list[list[str]], np.ndarray]:
+    """Random passages of each text, and the position of the text that each comes from."""
+    found, source = [], []
+    for i, text in enumerate(texts):
+        words = distinct_words(text)
         last = max(0, len(words) - PASSAGE_WORDS)
         starts = {0} if not last else set(rng.integers(0, last + 1, SAMPLE_PASSAGES).tolist())
         for start in sorted(starts):
             found.append(words[start : start + PASSAGE_WORDS])
-            labels.append(label)
-    return found, np.array(labels)
+            source.append(i)
+    return found, np.array(source)
+
+
+def _telling(odds: np.ndarray, source: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """All clean passages, and of each toxic text the most toxic one: the others may well be clean."""
+    order = np.lexsort((odds, source))
+    last = np.append(source[order][1:] != source[order][:-1], True)
+    return np.union1d(np.flatnonzero(labels == 0), order[last])
 
 
 def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> ToxicityModel:
@@ -116,7 +131,8 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(BUCKETS), 0.0, shift=30.0 if share else -30.0)
     rng = np.random.default_rng(seed)
-    passages, labels = _passages(texts, np.asarray(toxic), rng)
+    passages, source = _passages(texts, rng)
+    labels = np.asarray(toxic)[source]
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for p in passages for w in p))}
     grams = [np.array(subwords(w), np.int64) for w in vocabulary]
     coded = [np.array([vocabulary[w] for w in p], np.int64) for p in passages]
@@ -125,9 +141,15 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
     softmax = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32)
     offset = np.zeros(2, np.float32)
     seen = np.full(BUCKETS, 1e-8, np.float32)
-    weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
-    for _ in range(epochs):
-        for at in np.array_split(rng.permutation(len(coded)), max(1, len(coded) // BATCH)):
+    used = np.arange(len(coded))
+    for epoch in range(epochs):
+        if epoch:
+            pull = vectors @ (softmax[:, 1] - softmax[:, 0])
+            words = np.array([pull[g].mean() if len(g) else 0.0 for g in grams])
+            used = _telling(np.array([words[c].mean() if len(c) else 0.0 for c in coded]), source, labels)
+        share = labels[used].mean()
+        weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
+        for at in np.array_split(rng.permutation(used), max(1, len(used) // BATCH)):
             words, place = np.unique(np.concatenate([coded[i] for i in at] + [np.zeros(0, np.int64)]), return_inverse=True)
             if not len(words):
                 continue
@@ -150,9 +172,9 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
             buckets, slot = np.unique(rows, return_inverse=True)
             step = np.stack([np.bincount(slot, back[of, d], len(buckets)) for d in range(WIDTH)], 1)
             seen[buckets] += (step**2).mean(1)
-            softmax -= 0.5 * hidden.T @ error / len(at)
-            offset -= 0.5 * error.mean(0)
-            vectors[buckets] -= 0.5 * step / np.sqrt(seen[buckets])[:, None]
+            softmax -= RATE * hidden.T @ error / len(at)
+            offset -= RATE * error.mean(0)
+            vectors[buckets] -= RATE * step / np.sqrt(seen[buckets])[:, None]
     pull = softmax[:, 1] - softmax[:, 0]
     model = ToxicityModel((vectors @ pull).astype(float), float(offset[1] - offset[0]))
     model.slope, model.shift = _calibrated(np.array([model.log_odds(t) for t in texts]), np.asarray(toxic))
