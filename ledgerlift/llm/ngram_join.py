@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.components import connected_components
 from ledgerlift.llm.hashing import map_groups, map_rows, mixed, run_hashes, word_hashes
 from ledgerlift.llm.staging import Stage
+from ledgerlift.session import bounded_broadcast
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
@@ -228,7 +229,8 @@ def _links(docs: DataFrame, sets: DataFrame, groups: DataFrame | None, bands: in
     buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     places = rows.join(buckets, "bucket").select("doc_id", "component", "bucket", F.explode(_blocks(groups is not None)).alias("block"))
     searched = places.groupBy(F.col("doc_id").alias("_id"), "component").agg(F.collect_list(F.struct("bucket", "block")).alias("places"))
-    searched = stage.write(searched)
+    # Few documents share a bucket: while they are, their texts are picked out without a shuffle.
+    searched = bounded_broadcast(stage.write(searched))
 
     def members(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, component, places in rows:
