@@ -45,26 +45,28 @@ def distinct_words(text: str | None) -> list[str]:
 
 
 def subwords(word: str) -> list[int]:
-    """Buckets of a raw word's parts and their character n-grams, with marks for the ends."""
-    grams = []
+    """Buckets of a raw word's parts and of their n-grams in UTF-8, with marks for the ends."""
+    grams: list[int] = []
     for part in PARTS.findall(word.lower()):
-        marked = f"<{part[:64]}>"
-        grams.append(marked)
-        grams += [marked[i : i + n] for n in GRAMS if n < len(marked) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams]
+        marked = b"<%s>" % part[:64].encode("utf-8", "replace")
+        grams.append(zlib.crc32(marked) % BUCKETS)
+        for n in GRAMS:
+            if n < len(marked):
+                grams += [zlib.crc32(marked[i : i + n]) % BUCKETS for i in range(len(marked) - n + 1)]
+    return grams
 
 
 class _Weights(dict):
     """Average toxicity weight of each word's subwords, kept per Python worker."""
 
     def __init__(self, buckets: np.ndarray):
-        self.buckets = buckets
+        self.buckets = buckets.tolist()
 
     def __missing__(self, word: str) -> float:
         if len(self) >= KEPT_WORDS:
             self.clear()
         grams = subwords(word)
-        weight = float(self.buckets[grams].mean()) if grams else 0.0
+        weight = sum(map(self.buckets.__getitem__, grams)) / len(grams) if grams else 0.0
         self[word] = weight
         return weight
 
