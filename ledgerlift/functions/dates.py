@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 ISO_DATE_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-PLAIN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _text(raw: Column | str) -> Column:

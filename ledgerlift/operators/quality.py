@@ -82,17 +82,18 @@ def clean_lines(transformed: DataFrame, excluded_ids: DataFrame, prepared: bool
     return exclude_ids(valid, excluded_ids, "transaction_id", null_safe=True, prepared=prepared)
 
 
-def gate_message(invalid_pct: float, threshold_pct: float) -> str:
+def gate_message(metrics_row, threshold_pct: float) -> str:
+    """Why the gate failed, with the line counts behind the percentage."""
     return (
-        f"Insufficient amount of valid data: {invalid_pct:.2f}% invalid transactions "
-        f"(> {threshold_pct}%)."
+        f"{metrics_row['invalid_records']} of {metrics_row['total_records']} journal lines are invalid: "
+        f"{metrics_row['invalid_pct']:.2f}%, where at most {threshold_pct}% may be"
     )
 
 
 def enforce_gate(metrics_row, threshold_pct: float = THRESHOLD_PCT) -> None:
     """Raise ``QualityGateError`` when the collected metrics row did not pass."""
     if metrics_row is not None and not metrics_row["passed"]:
-        raise QualityGateError(gate_message(metrics_row["invalid_pct"], threshold_pct))
+        raise QualityGateError(gate_message(metrics_row, threshold_pct))
 
 
 # DuckDB SQL stating the same results, used as test oracles.

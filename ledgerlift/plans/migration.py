@@ -33,6 +33,7 @@ from ledgerlift.operators.membership import id_set, materialize
 from ledgerlift.operators.quality import (
     THRESHOLD_PCT,
     clean_lines,
+    QualityGateError,
     enforce_gate,
     exclusion_ids,
     quality_metrics,
@@ -168,6 +169,6 @@ def restart_after_stop(
         pass
     try:
         run_migration(spark, journal, accounts, out_dir, warehouse, threshold_pct)
-    except ValueError:
+    except QualityGateError:
         pass
     return output_counts(spark, out_dir)
\ No newline at end of file

@@ -83,7 +83,7 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "dataset"
     present = set(df.columns)
     for name in columns:
         if name not in present:
-            raise ValueError(f"Column '{name}' not found in {what}.")
+            raise ValueError(f"{what} needs a column {name}; it has {', '.join(df.columns)}")
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

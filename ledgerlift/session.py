@@ -65,13 +65,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename ``src`` to ``dst`` where the file system allows it."""
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically rename ``src`` to ``dst``; raises ``OSError`` when the file system refuses."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jsrc = jvm.org.apache.hadoop.fs.Path(src)
     fs = jsrc.getFileSystem(conf)
-    return bool(fs.rename(jsrc, jvm.org.apache.hadoop.fs.Path(dst)))
+    if not fs.rename(jsrc, jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not rename {src} to {dst}")
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:

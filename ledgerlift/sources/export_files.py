@@ -49,18 +49,18 @@ LOADED_COLUMNS = [
     "amount",
     "description",
 ]
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"\A-?[0-9]+\z"
 # Physical lines per chunk of the running quote-parity scan.
 CHUNK_LINES = 100_000
-# Longest record, in physical lines, whose text is assembled.
-MAX_RECORD_LINES = 10_000
-PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal whose places beyond the second are all zero.
+PLAIN_DECIMAL = r"\A-?(?:[0-9]+(?:\.[0-9]{0,2}0*)?|\.[0-9]{1,2}0*)\z"
 
 
 def split_record(text: str | None) -> list[str] | None:
     """The fields of one CSV record, or None when it is not exactly one well-formed record."""
     if text is None:
         return None
+    csv.field_size_limit(len(text) + 1)
     try:
         rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
     except csv.Error:
@@ -80,8 +80,9 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     """Lines with BOM (first line) and trailing carriage return removed, and record bookkeeping.
 
     Adds ``text``, ``open_before`` (an odd number of quotes precedes the line
-    in its file), ``blank`` and ``record_start`` (first physical line of the
-    line's record).
+    in its file), ``blank``, ``record_start`` (first physical line of the
+    line's record) and ``open_start`` (first line of the record in whose
+    quotes the file ends, if it does).
 
     The running aggregates (quote parity, last record start) are computed per
     chunk of ``chunk_lines`` lines, under both possible quote states at the
@@ -116,7 +117,11 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     chunks = chunks.withColumn(
         "last", F.when(F.col("carry_q") == 0, F.col("last0")).otherwise(F.col("last1"))
     ).withColumn("start_carry", F.max("last").over(earlier))
-    lines = lines.join(chunks.select("file_name", "chunk", "carry_q", "start_carry"), ["file_name", "chunk"])
+    whole = Window.partitionBy("file_name")
+    chunks = chunks.withColumn("open_start", F.when(F.sum("chunk_q").over(whole) % 2 == 1, F.max("last").over(whole)))
+    lines = lines.join(
+        chunks.select("file_name", "chunk", "carry_q", "start_carry", "open_start"), ["file_name", "chunk"]
+    )
 
     open_before = ((F.col("carry_q") + F.col("q_in")) % 2) == 1
     start_in = F.when(F.col("carry_q") == 0, F.col("s0")).otherwise(F.col("s1"))
@@ -127,6 +132,7 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
         open_before.alias("open_before"),
         (~open_before & ~filled).alias("blank"),
         F.coalesce(start_in, F.col("start_carry")).alias("record_start"),
+        "open_start",
     )
 
 
@@ -146,31 +152,31 @@ def _headers(csv_lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """One row per record with its text; a record longer than MAX_RECORD_LINES keeps no text.
+    """One row per record with its text, however long it is.
 
-    Only the first MAX_RECORD_LINES lines of a record are gathered, so an
-    unterminated quote, which would make the rest of its file one record,
-    never gathers a whole file in one task; such a record is rejected.
+    An unterminated quote makes the rest of its file one record. Such a record
+    is rejected, and its text is not gathered.
     """
     body = lines.where((F.col("record_start") > 1) & ~F.col("blank"))
-    offset = F.col("line_number") - F.col("record_start")
+    unterminated = F.coalesce(F.col("record_start") == F.col("open_start"), F.lit(False))
     grouped = body.groupBy("file_name", "record_start").agg(
-        F.sort_array(F.collect_list(F.when(offset < MAX_RECORD_LINES, F.struct("line_number", "text")))).alias("parts"),
-        F.max(offset).alias("span"),
+        F.sort_array(F.collect_list(F.when(~unterminated, F.struct("line_number", "text")))).alias("parts"),
+        F.max(unterminated).alias("unterminated"),
     )
     text = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
     return grouped.select(
         "file_name",
         F.col("record_start").alias("line_number"),
-        F.when(F.col("span") < MAX_RECORD_LINES, text).alias("record_text"),
-        (F.col("span") >= MAX_RECORD_LINES).alias("too_long"),
+        F.when(~F.col("unterminated"), text).alias("record_text"),
+        "unterminated",
     )
 
 
-def _field(name: str):
+def _field(name: str, padded: bool = False):
+    """A field by header name; null tokens read as NULL, ``padded`` ones too for fields that are not text."""
     pos = F.array_position(F.col("names"), name)
     raw = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-    return F.when(F.trim(raw).isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
+    return F.when((F.trim(raw) if padded else raw).isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
 
 
 def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -179,14 +185,12 @@ def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
     headers = bounded_broadcast(_headers(csv_lines))
     records = _records(lines).withColumn("fields", csv_fields(F.col("record_text")))
     joined = records.join(headers, "file_name", "left")
-    tid, acct, amt = _field("transaction_id"), _field("account_number"), _field("amount")
+    tid, acct, amt = (_field(c, padded=True) for c in ("transaction_id", "account_number", "amount"))
     amount_text = F.trim(amt)
-    amount_exact = amount_text.try_cast("decimal(38,10)")
     reason = (
         F.when(F.col("names").isNull() | ~F.forall(F.array(*[F.lit(r) for r in REQUIRED]),
                                                      lambda r: F.array_contains(F.col("names"), r)),
                F.lit("header"))
-        .when(F.col("too_long"), F.lit("record_too_long"))
         .when(F.col("fields").isNull(), F.lit("unparseable"))
         .when(F.size("fields") != F.size("names"), F.lit("field_count"))
         .when(tid.isNotNull() & ~(F.trim(tid).rlike(INTEGER) & F.trim(tid).try_cast("bigint").isNotNull()),
@@ -197,7 +201,6 @@ def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
             amt.isNotNull()
             & ~(
                 amount_text.rlike(PLAIN_DECIMAL)
-                & (amount_exact == F.round(amount_exact, 2))
                 & amount_text.try_cast(MONEY).isNotNull()
             ),
             F.lit("amount"),

@@ -17,10 +17,14 @@ from ledgerlift.functions.money import total
 
 
 def write_by_month(journal: DataFrame, path: str) -> str:
-    """Write every journal row, unchanged, under ``month=`` partition folders."""
+    """Write every journal row, unchanged, under ``month=`` partition folders.
+
+    Rows are gathered by month to keep files few, and adaptive execution
+    splits a large month between tasks.
+    """
     dated = journal.withColumn("month", month_start(normalize_date("transaction_date")))
     (
-        dated.repartition("month")
+        dated.hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -93,8 +93,8 @@ def load_if_absent(
             load_table(spark, df, warehouse, name)
             loaded[name] = True
         else:
-            if not spark.catalog.tableExists(name):
-                register(spark, warehouse, name)
+            # The catalog may still name the same table of another warehouse.
+            register(spark, warehouse, name)
             loaded[name] = False
     return loaded
 

@@ -89,3 +89,9 @@ def test_every_date_text_matches_python(spark, data_root, folder):
     assert rows
     for r in rows:
         assert r.txn_ts == _python_reading(r.raw_text), r.raw_text
+
+
+def test_text_ending_in_a_newline_is_unreadable(spark):
+    texts = ["2024-01-15\n", "2024-01-15\r\n", "2024-01-15 10:30\n", "2024-01-15T10:30:00Z\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.select(normalize_date("t").alias("d"), coerce_timestamp("t").alias("s")).distinct().collect() == [(None, None)]

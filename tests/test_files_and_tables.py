@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.operators.journal import transform_journal
 from ledgerlift.schema import JOURNAL, TRANSFORMED
+from ledgerlift.session import rename_path
 from ledgerlift.sources import csv_io, export_files, partitioned, tables
 from ledgerlift.sources.ledger import read_accounts, read_csv_lines, read_journal
 from micro import accounts_df, journal_df
@@ -174,3 +175,38 @@ def test_unterminated_quote_is_quarantined(spark):
     ok, bad = export_files.load_export_files(lines, chunk_lines=2)
     assert [(r.line_number, r.description) for r in ok.collect()] == [(2, "ok, quoted")]
     assert [(r.line_number, r.reason) for r in bad.collect()] == [(3, "unparseable")]
+
+
+def _export(spark, lines):
+    rows = [("made-up.csv", i + 1, text) for i, text in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_name string, line_number bigint, line_text string")
+
+
+def test_export_records_have_no_size_cap(spark):
+    """Made-up records: one of 10,002 lines, one with a field of 200,000 characters."""
+    head = "transaction_id,transaction_date,account_number,amount,description"
+    long = ['1,2024-01-01,10,5.00,"first', *["more"] * 10_000, 'last"']
+    accepted, bad = export_files.load_export_files(_export(spark, [head, *long, f"2,2024-01-01,10,5.00,{'x' * 200_000}"]))
+    assert sorted((r.transaction_id, len(r.description)) for r in accepted.collect()) == [(1, 50_010), (2, 200_000)]
+    assert bad.count() == 0
+
+
+def test_export_amounts_blanks_and_open_quotes(spark):
+    """Made-up records: too many decimals, a blank description, and a quote that never ends."""
+    head = "transaction_id,transaction_date,account_number,amount,description"
+    lines = [head, "1,2024-01-01,10,1.00000000001,a", "2,2024-01-01,10,1.5000,  ", '3,2024-01-01,10,1,"open', "4,2024-01-01,10,1,b"]
+    accepted, bad = export_files.load_export_files(_export(spark, lines))
+    assert [(r.transaction_id, str(r.amount), r.description) for r in accepted.collect()] == [(2, "1.50", "  ")]
+    assert sorted((r.line_number, r.reason) for r in bad.collect()) == [(2, "amount"), (4, "unparseable")]
+
+
+def test_two_warehouses_in_one_session(spark, scratch):
+    one, two = (spark.createDataFrame([(n,)], "n int") for n in (1, 2))
+    for folder, df in (("a", one), ("b", two), ("a", one)):
+        tables.load_if_absent(spark, {"shared_name": df}, f"{scratch}/{folder}")
+    assert spark.table("shared_name").first().n == 1
+
+
+def test_refused_rename_raises(spark, scratch):
+    with pytest.raises(OSError):
+        rename_path(spark, f"{scratch}/missing", f"{scratch}/new")
