@@ -85,8 +85,8 @@ def clean_lines(transformed: DataFrame, excluded_ids: DataFrame, prepared: bool
 def gate_message(metrics_row, threshold_pct: float) -> str:
     """Why the gate failed, with the line counts behind the percentage."""
     return (
-        f"{metrics_row['invalid_records']} of {metrics_row['total_records']} journal lines are invalid: "
-        f"{metrics_row['invalid_pct']:.2f}%, where at most {threshold_pct}% may be"
+        f"{metrics_row['invalid_pct']:.2f}% invalid journal lines ({metrics_row['invalid_records']} of "
+        f"{metrics_row['total_records']}); the limit is {threshold_pct}%"
     )
 
 
