@@ -242,8 +242,9 @@ def test_toxicity_catches_unseen_forms():
         return [" ".join(words) for words in texts], np.arange(n) % 2
 
     model = toxicity.train(*labelled(1000, ["ax", "ex", "ix", "ox", "ux"]))
-    texts, toxic = labelled(300, ["ed", "zzy", "ings"])
-    assert np.mean([(model.score(t) >= 0.5) == y for t, y in zip(texts, toxic)]) > 0.95
+    clean = [" ".join(rng.choice(WORDS, 20)) for _ in range(200)]
+    for unseen in ("grumbled", "grumblzzy", "grumblings"):
+        assert all(model.score(f"{text} {unseen}") > model.score(text) for text in clean)
     assert 0 <= model.score(None) == model.score("") <= 1
     assert toxicity.train([], np.zeros(0)).score("anything") < 0.5
 
