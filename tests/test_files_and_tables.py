@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
+from unittest.mock import MagicMock
 
 import duckdb
 import pytest
@@ -207,6 +208,10 @@ def test_two_warehouses_in_one_session(spark, scratch):
     assert spark.table("shared_name").first().n == 1
 
 
-def test_refused_rename_raises(spark, scratch):
+def test_refused_rename_raises():
+    """A file system may refuse a rename by returning false."""
+    session = MagicMock()
+    files = session.sparkContext._jvm.org.apache.hadoop.fs.Path.return_value.getFileSystem.return_value
+    files.rename.return_value = False
     with pytest.raises(OSError):
-        rename_path(spark, f"{scratch}/missing", f"{scratch}/new")
+        rename_path(session, "from", "to")
