@@ -7,14 +7,14 @@ quotes and line breaks, and one record can span several physical lines.
 
 How the work is spread:
 
-* A physical line continues the previous record exactly when the number of
-  quote characters before it in the file is odd. That parity, and each line's
-  record start, are running aggregates over the file's lines, computed per
-  chunk of lines with a small carry table per chunk, so a huge file is spread
-  over many tasks.
+* A physical line continues the previous record when that one's last field is
+  quoted and still open. A quote opens a field only at its start, so for each
+  line two patterns tell in which state it ends, from either state before it.
+  The states, and each line's record start, are running aggregates over the
+  file's lines, computed per chunk of lines with a small carry table per chunk,
+  so a huge file is spread over many tasks.
 * Lines are grouped per record (usually one or two lines) and the record's
-  text is split into fields by a vectorised helper built on Python's ``csv``
-  module, the only per-row Python here.
+  text is split into fields by one pattern.
 * Each record is matched with its file's header (broadcast when the number of
   files is proven small), fields are taken by header name, typed and checked.
 
@@ -26,14 +26,8 @@ records are kept with a reason, never dropped.
 
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
 
 from ledgerlift.functions.money import MONEY
 from ledgerlift.session import bounded_broadcast
@@ -50,88 +44,111 @@ LOADED_COLUMNS = [
     "description",
 ]
 INTEGER = r"\A-?[0-9]+\z"
-# Physical lines per chunk of the running quote-parity scan.
+# Patterns for text with a comma put in front, so that every field follows one.
+# They never backtrack, which keeps very long fields safe.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+UNQUOTED = r'(?!")[^,]*+'
+FIELD = f",({QUOTED}|{UNQUOTED})"
+# Whole fields, then a quoted one that is not closed.
+LEFT_OPEN = rf'\A(?:,(?:{QUOTED}[^,]*+|{UNQUOTED}))*+,"[^"]*+(?:""[^"]*+)*+\z'
+# Physical lines per chunk of the running scan for open quotes.
 CHUNK_LINES = 100_000
 # A plain decimal whose places beyond the second are all zero.
 PLAIN_DECIMAL = r"\A-?(?:[0-9]+(?:\.[0-9]{0,2}0*)?|\.[0-9]{1,2}0*)\z"
 
 
-def split_record(text: str | None) -> list[str] | None:
-    """The fields of one CSV record, or None when it is not exactly one well-formed record."""
-    if text is None:
-        return None
-    csv.field_size_limit(len(text) + 1)
-    try:
-        rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
-    except csv.Error:
-        return None
-    if len(rows) != 1:
-        return None
-    return rows[0]
+def with_fields(records: DataFrame, text: str, name: str) -> DataFrame:
+    """``records`` with the array ``name``: the fields of the CSV record ``text``.
+
+    It is NULL when the text is not one well-formed record, that is when
+    something stands between a closing quote and the next comma.
+    """
+    found = records.withColumn("_found", F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)))
+    covered = F.aggregate("_found", F.lit(0), lambda n, field: n + F.length(field) + 1)
+    inner = lambda field: F.substring(field, F.lit(2), F.length(field) - 2)
+    plain = lambda field: F.when(field.startswith('"'), F.replace(inner(field), F.lit('""'), F.lit('"'))).otherwise(field)
+    return found.withColumn(name, F.when(covered == F.length(text) + 1, F.transform("_found", plain))).drop("_found")
+
+
+def _with_open_before(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``rows`` with ``open0`` and ``open1``: 1 where a quoted field is open before the row, else 0.
+
+    ``open0`` holds if none is open before the first row of ``keys``, ``open1``
+    if one is. ``end0`` and ``end1`` give the state after a row in the same
+    way. A row either settles the state, keeps it or turns it around, so the
+    state is that of the last settling row, turned as often as rows since then do.
+    """
+    window = Window.partitionBy(*keys).orderBy(order)
+    turn = F.when((F.col("end0") == 1) & (F.col("end1") == 0), 1).otherwise(0)
+    rows = rows.withColumn("_turns", F.sum(turn).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    settled = F.when(F.col("end0") == F.col("end1"), (F.col("end0") + F.col("_turns")) % 2)
+    rows = rows.withColumn("_settled", F.last(settled, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+    state = {f"open{first}": (F.coalesce("_settled", F.lit(first)) + F.col("_turns") - turn) % 2 for first in (0, 1)}
+    return rows.withColumns(state).drop("_turns", "_settled")
 
 
-@pandas_udf(ArrayType(StringType()))
-def csv_fields(texts: pd.Series) -> pd.Series:
-    """Vectorised ``split_record`` over a batch of record texts."""
-    return texts.map(split_record)
+def _end(first: int) -> Column:
+    """State after a row, from the state before it."""
+    return F.when(F.col(f"open{first}") == 0, F.col("end0")).otherwise(F.col("end1"))
 
 
 def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Lines with BOM (first line) and trailing carriage return removed, and record bookkeeping.
 
-    Adds ``text``, ``open_before`` (an odd number of quotes precedes the line
-    in its file), ``blank``, ``record_start`` (first physical line of the
-    line's record) and ``open_start`` (first line of the record in whose
-    quotes the file ends, if it does).
-
-    The running aggregates (quote parity, last record start) are computed per
-    chunk of ``chunk_lines`` lines, under both possible quote states at the
-    chunk's start, in one window pass. A small per-chunk table then finds each
-    chunk's real incoming state from the chunks before it, and one join picks
-    the matching values. The lines are shuffled once, and no task ever holds
-    more than one chunk, however large a file is.
+    Adds ``text``, ``open_before`` (the line begins inside a quoted field),
+    ``blank``, ``record_start`` (first physical line of the line's record) and
+    ``open_start`` (first line of the record in whose quotes the file ends, if
+    it does).
+
+    The running aggregates (open quotes, last record start) are computed per
+    chunk of ``chunk_lines`` lines, under both possible states at the chunk's
+    start, over one sort. A small per-chunk table then finds each chunk's real
+    incoming state from the chunks before it, and one join picks the matching
+    values. No task ever holds more than one chunk, however large a file is.
     """
     text = _clean_text(F.col("line_number"), F.col("line_text"))
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    ends = lambda before: F.concat(F.lit(before), F.coalesce("text", F.lit(""))).rlike(LEFT_OPEN).cast("int")
     lines = csv_lines.select(
         "file_name",
         "line_number",
         text.alias("text"),
         F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).alias("chunk"),
-    ).withColumn("q", quotes % 2)
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("q_in", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
-    filled = F.trim("text") != ""
-    # Record starts if the chunk begins outside quotes (s0) or inside them (s1).
-    lines = lines.withColumn(
-        "s0", F.max(F.when((F.col("q_in") == 0) & filled, F.col("line_number"))).over(upto)
-    ).withColumn("s1", F.max(F.when((F.col("q_in") == 1) & filled, F.col("line_number"))).over(upto))
+    ).withColumns({"end0": ends(","), "end1": ends(',"')})
+    lines = _with_open_before(lines, ["file_name", "chunk"], "line_number")
+    upto = Window.partitionBy("file_name", "chunk").orderBy("line_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = F.coalesce(F.trim("text") != "", F.lit(False))
+    # Record starts if the chunk begins outside quotes (start0) or inside them (start1).
+    lines = lines.withColumns(
+        {f"start{s}": F.max(F.when((F.col(f"open{s}") == 0) & filled, F.col("line_number"))).over(upto) for s in (0, 1)}
+    )
 
-    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = lines.groupBy("file_name", "chunk").agg(
-        (F.sum("q") % 2).alias("chunk_q"), F.max("s0").alias("last0"), F.max("s1").alias("last1")
+        F.max_by(_end(0), "line_number").alias("end0"), F.max_by(_end(1), "line_number").alias("end1"),
+        F.max("start0").alias("last0"), F.max("start1").alias("last1"),
     )
-    chunks = chunks.withColumn("carry_q", F.coalesce(F.sum("chunk_q").over(earlier), F.lit(0)) % 2)
-    chunks = chunks.withColumn(
-        "last", F.when(F.col("carry_q") == 0, F.col("last0")).otherwise(F.col("last1"))
-    ).withColumn("start_carry", F.max("last").over(earlier))
+    # No field is open where a file begins.
+    chunks = _with_open_before(chunks, ["file_name"], "chunk")
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("file_name")
-    chunks = chunks.withColumn("open_start", F.when(F.sum("chunk_q").over(whole) % 2 == 1, F.max("last").over(whole)))
-    lines = lines.join(
-        chunks.select("file_name", "chunk", "carry_q", "start_carry", "open_start"), ["file_name", "chunk"]
+    chunks = chunks.withColumn("last", F.when(F.col("open0") == 0, F.col("last0")).otherwise(F.col("last1")))
+    chunks = chunks.select(
+        "file_name",
+        "chunk",
+        F.col("open0").alias("carried"),
+        F.max("last").over(earlier).alias("start_carried"),
+        F.when(F.max_by(_end(0), "chunk").over(whole) == 1, F.max("last").over(whole)).alias("open_start"),
     )
+    lines = lines.join(chunks, ["file_name", "chunk"])
 
-    open_before = ((F.col("carry_q") + F.col("q_in")) % 2) == 1
-    start_in = F.when(F.col("carry_q") == 0, F.col("s0")).otherwise(F.col("s1"))
+    of_chunk = lambda name: F.when(F.col("carried") == 0, F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
+    open_before = of_chunk("open") == 1
     return lines.select(
         "file_name",
         "line_number",
         "text",
         open_before.alias("open_before"),
         (~open_before & ~filled).alias("blank"),
-        F.coalesce(start_in, F.col("start_carry")).alias("record_start"),
+        F.coalesce(of_chunk("start"), F.col("start_carried")).alias("record_start"),
         "open_start",
     )
 
@@ -146,9 +163,8 @@ def _headers(csv_lines: DataFrame) -> DataFrame:
     first = csv_lines.where(F.col("line_number") == 1).select(
         "file_name", _clean_text(F.col("line_number"), F.col("line_text")).alias("text")
     )
-    heads = first.select("file_name", F.col("text").alias("header"), csv_fields(F.col("text")).alias("names"))
-    names = F.transform("names", lambda n: F.trim(n))
-    return heads.withColumn("names", names)
+    heads = with_fields(first, "text", "names")
+    return heads.select("file_name", F.col("text").alias("header"), F.transform("names", lambda n: F.trim(n)).alias("names"))
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -183,7 +199,7 @@ def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
     """Every data record with its typed values, ``accepted`` flag and rejection ``reason``."""
     lines = physical_lines(csv_lines, chunk_lines)
     headers = bounded_broadcast(_headers(csv_lines))
-    records = _records(lines).withColumn("fields", csv_fields(F.col("record_text")))
+    records = with_fields(_records(lines), "record_text", "fields")
     joined = records.join(headers, "file_name", "left")
     tid, acct, amt = (_field(c, padded=True) for c in ("transaction_id", "account_number", "amount"))
     amount_text = F.trim(amt)

@@ -89,6 +89,22 @@ def test_monthly_partitions(spark, scratch, data_root):
     assert partitioned.partition_totals(spark, path).agg(F.sum("lines")).first()[0] == j.count()
 
 
+def _csv_records(texts):
+    """Each record of a file by Python's csv module: first line, and its fields or None if it is malformed."""
+    csv.field_size_limit(1 << 30)
+    reader, start = csv.reader([t + "\n" for t in texts]), 0
+    for _ in reader:
+        record, first = "\n".join(texts[start : reader.line_num]), start
+        start = reader.line_num
+        if record.strip() == "":
+            continue
+        try:
+            (fields,) = csv.reader(io.StringIO(record, newline=""), strict=True)
+        except csv.Error:
+            fields = None
+        yield first, fields
+
+
 def _brute_force_load(rows):
     files = defaultdict(list)
     for f, n, t in rows:
@@ -97,29 +113,16 @@ def _brute_force_load(rows):
     for f, lines in files.items():
         lines.sort()
         texts = [t[:-1] if t.endswith("\r") else t for _, t in lines]
-        texts[0] = texts[0].lstrip("﻿") if texts[0].startswith("﻿") else texts[0]
-        header = [h.strip() for h in next(csv.reader([texts[0]]))]
-        i = 1
-        while i < len(texts):
-            start = lines[i][0]
-            rec = texts[i]
-            if rec.strip() == "":
-                i += 1
-                continue
-            while rec.count('"') % 2 == 1 and i + 1 < len(texts):
-                i += 1
-                rec += "\n" + texts[i]
-            i += 1
-            try:
-                parsed = list(csv.reader(io.StringIO(rec, newline=""), strict=True))
-                fields = parsed[0] if len(parsed) == 1 else None
-            except csv.Error:
-                fields = None
+        texts[0] = texts[0].removeprefix("\ufeff")
+        (_, names), *records = _csv_records(texts)
+        header = [h.strip() for h in names]
+        for first, fields in records:
+            start = lines[first][0]
             ok = fields is not None and len(fields) == len(header)
             vals = {}
             if ok:
                 for k, v in zip(header, fields):
-                    vals[k] = None if v.strip() in ("", "NA", "null") else v
+                    vals[k] = None if v in ("", "NA", "null") else v
                 for k in ("transaction_id", "account_number"):
                     if vals.get(k) is not None and not re.fullmatch(r"-?[0-9]+", vals[k].strip()):
                         ok = False
@@ -201,6 +204,22 @@ def test_export_amounts_blanks_and_open_quotes(spark):
     assert sorted((r.line_number, r.reason) for r in bad.collect()) == [(2, "amount"), (4, "unparseable")]
 
 
+def test_export_quotes_inside_fields(spark):
+    """Made-up records: quotes that open no field, doubled quotes at line ends, and text behind a closing quote."""
+    texts = [
+        "transaction_id,transaction_date,account_number,amount,description",
+        '1,2024-01-01,10,1.00,3" bolt', "2,2024-01-01,10,2.00,plain", '3,2024-01-01,10,3.00,"says ""go""', '"",""', '', 'end"',
+        '4,2024-01-01,10,4.00,"closed" late', '5,"2024-01-01",10,5.00,""""', '6,2024-01-01,10,6.00,a "quoted, word"', "7,,,,",
+    ]
+    rows = [("made-up.csv", i + 1, text) for i, text in enumerate(texts)]
+    want_ok, want_bad = _brute_force_load(rows)
+    assert [r[1] for r in want_ok] == [2, 3, 4, 9, 11] and [r[1] for r in want_bad] == [8, 10]
+    for chunk in (1, 2, 3, 100):
+        ok, bad = export_files.load_export_files(_export(spark, texts), chunk_lines=chunk)
+        assert sorted(tuple(r) for r in ok.collect()) == want_ok
+        assert sorted((r.file_name, r.line_number) for r in bad.collect()) == want_bad
+
+
 def test_two_warehouses_in_one_session(spark, scratch):
     one, two = (spark.createDataFrame([(n,)], "n int") for n in (1, 2))
     for folder, df in (("a", one), ("b", two), ("a", one)):
