@@ -3,8 +3,9 @@
 Each job takes a ``SparkSession`` and the folder holding ``accounts``,
 ``journal_entries``, ``journal_corrections`` and ``journal_csv_lines`` (one
 ``<name>.parquet`` each), reads the whole tables it needs and returns the
-result as a lazy DataFrame. Jobs that must write (tables, CSV outputs, the
-report) write under a new folder of the session's shared folder.
+result as a lazy DataFrame. Jobs with an output of their own (tables, CSV
+files, quarantined lines, the report) write it under a new folder of the
+session's shared folder and return the stored rows.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ledgerlift.operators import (
     profile,
     quality,
 )
+from ledgerlift.operators.membership import materialize
 from ledgerlift.plans import migration, report
 from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
 from ledgerlift.session import join_path, new_work_dir
@@ -37,24 +39,31 @@ def _inputs(spark: SparkSession, folder: str):
     return read_journal(spark, folder), read_accounts(spark, folder)
 
 
+def _with_csv(df: DataFrame, file_name: str) -> DataFrame:
+    """Compute ``df`` once, write it as CSV with a header and return the stored rows."""
+    stored = materialize(df, "rows")
+    csv_io.write_csv(stored, join_path(new_work_dir(df.sparkSession, "output"), file_name))
+    return stored
+
+
 # --- transform and balances -------------------------------------------------
 
 
 def transform_journal(spark: SparkSession, folder: str) -> DataFrame:
-    """Every journal line normalised, joined to its account and flagged."""
+    """Every journal line normalised, joined to its account and flagged; also written as CSV."""
     j, a = _inputs(spark, folder)
-    return journal.transform_journal(j, a)
+    return _with_csv(journal.transform_journal(j, a), "transformed.csv")
 
 
 def balance_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """First ten unbalanced transactions of the raw journal, by id."""
-    return balances.balance_validation(read_journal(spark, folder))
+    """First ten unbalanced transactions of the raw journal, by id; also written as CSV."""
+    return _with_csv(balances.balance_validation(read_journal(spark, folder)), "validation.csv")
 
 
 def account_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Final balance per account name over valid lines of balanced transactions."""
+    """Final balance per account name over valid lines of balanced transactions; also written as CSV."""
     j, a = _inputs(spark, folder)
-    return balances.account_summary(journal.transform_journal(j, a))
+    return _with_csv(balances.account_summary(journal.transform_journal(j, a)), "summary.csv")
 
 
 def transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,15 +112,25 @@ def mixed_date_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality metrics row and gate verdict at the default 5% threshold."""
+    """Quality metrics row at the default 5% threshold.
+
+    Writes the text report when the gate passes and raises ``QualityGateError`` when it does not.
+    """
+    return _gated_report(spark, folder)[0]
+
+
+def _gated_report(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The metrics row and the path of the report; an empty journal has neither."""
     j, a = _inputs(spark, folder)
-    return quality.quality_metrics(journal.transform_journal(j, a), quality.exclusion_ids(j))
+    path = join_path(new_work_dir(spark, "quality"), "report.txt")
+    transformed = materialize(journal.transform_journal(j, a), "transformed")
+    return migration.report_if_passed(spark, transformed, j, balances.balance_validation(j), path), path
 
 
 def invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid transformed lines with the reason each failed."""
+    """Invalid transformed lines with the reason each failed, stored as a table of their own."""
     j, a = _inputs(spark, folder)
-    return journal.invalid_lines(j, a)
+    return materialize(journal.invalid_lines(j, a), "invalid-lines")
 
 
 def invalid_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,13 +254,13 @@ def journal_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journal_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The journal without exact repeated rows."""
-    return dedup.journal_exact_dedup(read_journal(spark, folder))
+    """The journal without exact repeated rows, stored as a new table."""
+    return materialize(dedup.journal_exact_dedup(read_journal(spark, folder)), "distinct-journal")
 
 
 def journal_resent_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The journal with re-sent lines kept once (first loaded)."""
-    return dedup.journal_resent_dedup(read_journal(spark, folder))
+    """The journal with re-sent lines kept once (first loaded), stored as a new table."""
+    return materialize(dedup.journal_resent_dedup(read_journal(spark, folder)), "first-sent-journal")
 
 
 def possible_duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,8 +274,9 @@ def corrections_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The journal with all corrections applied."""
-    return corrections.merge_corrections(read_journal(spark, folder), read_corrections(spark, folder))
+    """The journal with all corrections applied, stored as a new table."""
+    merged = corrections.merge_corrections(read_journal(spark, folder), read_corrections(spark, folder))
+    return materialize(merged, "corrected-journal")
 
 
 def correction_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,9 +411,9 @@ def journal_monthly_partition_write(spark: SparkSession, folder: str) -> DataFra
 
 
 def journal_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed journal rows parsed from the raw export files (rejected records go to quarantine)."""
-    accepted, _ = export_files.load_export_files(read_csv_lines(spark, folder))
-    return accepted
+    """Typed journal rows parsed from the raw export files, stored beside a quarantine of rejected records."""
+    out = new_work_dir(spark, "export-load")
+    return export_files.store_export_files(read_csv_lines(spark, folder), join_path(out, "journal"), join_path(out, "quarantine"))
 
 
 def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,20 +431,14 @@ def csv_balance_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The report's numbered text lines (title, metrics, clean lines, unbalanced listing).
+    """Write the quality report and return its numbered lines.
 
-    No lines when the journal is empty or the quality gate fails, since no
-    report is written then.
+    An empty journal has no report and no lines; a failed gate raises ``QualityGateError``.
     """
-    j, a = _inputs(spark, folder)
-    transformed = journal.transform_journal(j, a)
-    excluded = quality.exclusion_ids(j)
-    row = quality.quality_metrics(transformed, excluded).first()
-    if row is None or not row["passed"]:
+    metrics, path = _gated_report(spark, folder)
+    if metrics.isEmpty():
         return spark.createDataFrame([], report.REPORT_SCHEMA)
-    return report.report_lines(
-        spark, row, quality.clean_lines(transformed, excluded), balances.balance_validation(j)
-    )
+    return report.read_report(spark, path)
 
 
 def migration_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,19 +120,35 @@ def run_migration(
     publish(spark, lambda p: write_csv(summary, p), join_path(out_dir, OUTPUTS["summary"]))
     step("summary")
 
-    excluded = id_set(exclusion_ids(stored_journal, exclusion_limit), "transaction_id")
-    rows = quality_metrics(transformed, excluded, threshold_pct, prepared=True).collect()
-    metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
-    if not rows:
-        return metrics
-    enforce_gate(rows[0], threshold_pct)
-
-    clean = clean_lines(transformed, excluded, prepared=True)
-    publish(spark, lambda p: write_report(spark, rows[0], clean, validation, p), join_path(out_dir, OUTPUTS["report"]))
+    report_path = join_path(out_dir, OUTPUTS["report"])
+    metrics = report_if_passed(spark, transformed, stored_journal, validation, report_path, threshold_pct, exclusion_limit)
     step("report")
     return metrics
 
 
+def report_if_passed(
+    spark: SparkSession,
+    transformed: DataFrame,
+    journal: DataFrame,
+    validation: DataFrame,
+    path: str,
+    threshold_pct: float = THRESHOLD_PCT,
+    exclusion_limit: int | None = None,
+) -> DataFrame:
+    """Measure the transformed lines and write the text report at ``path``; returns the one-row metrics frame.
+
+    Raises ``QualityGateError`` when the gate fails, leaving ``path`` as it
+    was. An empty journal gives no row and no report.
+    """
+    excluded = id_set(exclusion_ids(journal, exclusion_limit), "transaction_id")
+    rows = quality_metrics(transformed, excluded, threshold_pct, prepared=True).collect()
+    if rows:
+        enforce_gate(rows[0], threshold_pct)
+        clean = clean_lines(transformed, excluded, prepared=True)
+        publish(spark, lambda p: write_report(spark, rows[0], clean, validation, p), path)
+    return spark.createDataFrame(rows, METRICS_SCHEMA)
+
+
 def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per output present in ``out_dir``: data rows (CSV) or lines (report)."""
     counts = []

@@ -1,16 +1,15 @@
-"""Rendering the migration report as numbered text lines.
+"""Writing the migration report as text, and reading it back as numbered lines.
 
 Layout: a title, the three metrics, the clean lines (valid lines of
 transactions that are not unbalanced, without the flag) and the unbalanced
 listing, each table under its heading with a header line. Columns are
 right-aligned to the widest value, so nothing is truncated; money shows two
-decimals, dates ``YYYY-MM-DD`` and NULL a fixed token.
+decimals, dates ``YYYY-MM-DD``, NULL a fixed token, and line breaks in names
+become spaces.
 
 Everything stays distributed: column widths come from one aggregate (one
-small row to the driver), the clean lines are sorted by all columns with a
-range-partitioned sort, and line numbers come from per-partition counts
-(one number per partition to the driver) added to each row's position in its
-partition. The text is written as ordered part files, never collected.
+small row to the driver), and one range-partitioned sort puts the lines in
+order. The text is written as ordered part files, never collected.
 """
 
 from __future__ import annotations
@@ -19,15 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
-from ledgerlift.operators.membership import materialize
-from ledgerlift.session import bounded_broadcast
-
 NULL_TOKEN = "NULL"
 TITLE = "=== Data Migration Valid Transactions Report ==="
 CLEAN_HEADING = "=== Transformed Transactions ==="
 VALIDATION_HEADING = "=== Validation Transactions ==="
 REPORT_SCHEMA = StructType([StructField("line_no", LongType()), StructField("line_text", StringType())])
-POSITION_BITS = 33
 
 
 def _as_text(df: DataFrame, name: str):
@@ -38,7 +33,7 @@ def _as_text(df: DataFrame, name: str):
     elif isinstance(dtype, DateType):
         text = F.date_format(c, "yyyy-MM-dd")
     else:
-        text = c.cast("string")
+        text = F.translate(c.cast("string"), "\r\n", "  ")
     return F.coalesce(text, F.lit(NULL_TOKEN))
 
 
@@ -64,23 +59,6 @@ def fixed_width(df: DataFrame) -> tuple[str, DataFrame]:
     return header_line(df.columns, widths), df.select(*df.columns, aligned_line(df, widths).alias("line_text"))
 
 
-def numbered(df: DataFrame, order: list, first_line: int) -> DataFrame:
-    """``line_text`` of ``df`` numbered from ``first_line`` in ``order``, without collecting rows."""
-    ordered = df.orderBy(*order).select("line_text", F.monotonically_increasing_id().alias("_mid"))
-    pinned = materialize(ordered, "report-lines")
-    part = F.shiftright(F.col("_mid"), POSITION_BITS)
-    pos = F.col("_mid").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
-    counts = pinned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-    )
-    # One row per partition: the window and the broadcast stay small.
-    return pinned.join(bounded_broadcast(offsets), part == F.col("_part")).select(
-        (F.lit(first_line) + F.col("_offset") + pos).cast("bigint").alias("line_no"), "line_text"
-    )
-
-
 def _head(metrics_row) -> list[str]:
     return [
         TITLE,
@@ -93,32 +71,6 @@ def _head(metrics_row) -> list[str]:
     ]
 
 
-def report_lines(
-    spark: SparkSession,
-    metrics_row,
-    clean: DataFrame,
-    validation: DataFrame,
-) -> DataFrame:
-    """All report lines as (line_no, line_text)."""
-    head = _head(metrics_row)
-    clean_header, clean_text = fixed_width(clean)
-    head.append(clean_header)
-    n_clean = metrics_row["valid_records"]
-    first_clean = len(head) + 1
-    body = numbered(clean_text, [F.asc_nulls_first(c) for c in clean.columns], first_clean)
-
-    val_header, val_text = fixed_width(validation)
-    order = Window.orderBy(F.asc_nulls_first("transaction_id"))
-    after = first_clean + n_clean
-    tail_head = ["", VALIDATION_HEADING, val_header]
-    tail_rows = val_text.select(
-        (F.lit(after + len(tail_head) - 1) + F.row_number().over(order)).cast("bigint").alias("line_no"),
-        "line_text",
-    )
-    fixed = [(i + 1, t) for i, t in enumerate(head)] + [(after + i, t) for i, t in enumerate(tail_head)]
-    return spark.createDataFrame(fixed, REPORT_SCHEMA).unionByName(body).unionByName(tail_rows)
-
-
 def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation: DataFrame, path: str) -> str:
     """Write the report as UTF-8 text, in line order across ordered part files.
 
@@ -153,3 +105,22 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
     line = F.coalesce(F.col("fixed_text"), aligned_line(clean, widths))
     keyed.orderBy(*order).select(line.alias("line_text")).write.mode("overwrite").text(path)
     return path
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a written report as ``line_no``, from 1, and ``line_text``.
+
+    Lines are numbered within each block of a file that Spark reads at once;
+    the lines of all blocks before it are then added.
+    """
+    place = ["file", "block"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line_text"),
+    )
+    # One row per block.
+    blocks = lines.groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select(*place, F.coalesce(before, F.lit(0)).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("at"))
+    return lines.join(blocks, place).select(number.cast("bigint").alias("line_no"), "line_text")

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.money import MONEY
+from ledgerlift.operators.membership import materialize
 from ledgerlift.session import bounded_broadcast
 
 NULL_TOKENS = ("", "NA", "null")
@@ -262,6 +263,15 @@ def load_export_files(
     return accepted_rows(parsed), bad
 
 
+def store_export_files(csv_lines: DataFrame, journal_path: str, quarantine_path: str) -> DataFrame:
+    """Parse the files once, store accepted rows and rejected records in new tables, and return the accepted rows."""
+    rejected = F.when(~F.col("accepted"), F.col("record_text"))
+    parsed = materialize(parse_records(csv_lines).withColumn("record_text", rejected).drop("header"), "parsed")
+    accepted_rows(parsed).write.parquet(journal_path)
+    quarantine(parsed).write.parquet(quarantine_path)
+    return csv_lines.sparkSession.read.parquet(journal_path)
+
+
 def file_summary(csv_lines: DataFrame) -> DataFrame:
     """Per file: header text, physical lines, records, accepted and rejected records."""
     physical = csv_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("physical_lines"))

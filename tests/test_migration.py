@@ -5,8 +5,11 @@ import os
 
 import pytest
 
+from ledgerlift import jobs
 from ledgerlift.operators.quality import QualityGateError
 from ledgerlift.plans import migration
+from ledgerlift.session import shared_dir
+from ledgerlift.sources.csv_io import read_csv_text
 from ledgerlift.sources.ledger import read_accounts, read_journal
 from micro import accounts_df, journal_df
 
@@ -70,13 +73,49 @@ def test_restart_with_failing_gate_has_no_report(spark, scratch, data_root):
     assert sorted(r.output_name for r in got.collect()) == ["summary", "transformed", "validation"]
 
 
-def test_report_text_has_no_lines_when_gate_fails(spark, data_root):
-    from ledgerlift import jobs
-
-    assert jobs.quality_report_text(spark, f"{data_root}/sf0.001").count() == 0
-    lines = jobs.quality_report_text(spark, f"{data_root}/sf0.01").orderBy("line_no").collect()
-    assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
-    assert lines[0].line_text == "=== Data Migration Valid Transactions Report ==="
+def test_report_job_fails_with_the_gate(spark, data_root):
+    for job in (jobs.quality_report_text, jobs.quality_report):
+        with pytest.raises(QualityGateError):
+            job(spark, f"{data_root}/sf0.001")
+
+
+def test_report_lines_are_numbered_in_written_order(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    before = set(glob.glob(f"{_shared(spark)}/quality-*"))
+    lines = [r.line_text for r in jobs.quality_report_text(spark, folder).orderBy("line_no").collect()]
+    (out,) = set(glob.glob(f"{_shared(spark)}/quality-*")) - before
+    assert lines == _report_text(out)
+    clean, listed = jobs.clean_lines(spark, folder), jobs.balance_validation(spark, folder).collect()
+    rows = sorted(clean.collect(), key=lambda r: [(v is not None, v) for v in r])
+    squeezed = lambda row: "".join("".join("NULL" if v is None else str(v) for v in row).split())
+    assert ["".join(l.split()) for l in lines[8 : 8 + len(rows)]] == [squeezed(r) for r in rows]
+    assert ["".join(l.split()) for l in lines[11 + len(rows) :]] == [squeezed(r) for r in listed]
+
+
+def _shared(spark):
+    return shared_dir(spark).removeprefix("file:")
+
+
+@pytest.mark.parametrize("job,output", [
+    ("transform_journal", "output-*/transformed.csv"),
+    ("balance_validation", "output-*/validation.csv"),
+    ("account_summary", "output-*/summary.csv"),
+    ("invalid_lines", "invalid-lines-*"),
+    ("journal_exact_dedup", "distinct-journal-*"),
+    ("journal_resent_dedup", "first-sent-journal-*"),
+    ("corrections_merge", "corrected-journal-*"),
+    ("journal_csv_load", "export-load-*/quarantine"),
+])
+def test_jobs_write_their_outputs(spark, data_root, job, output):
+    folder, pattern = f"{data_root}/sf0.001", f"{_shared(spark)}/{output}"
+    before = set(glob.glob(pattern))
+    rows = getattr(jobs, job)(spark, folder).count()
+    (path,) = set(glob.glob(pattern)) - before
+    if job == "journal_csv_load":
+        rows = csv_rejects = jobs.csv_file_summary(spark, folder).agg({"rejected": "sum"}).first()[0]
+        assert csv_rejects > 0
+    stored = read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    assert stored.count() == rows
 
 
 def test_rerun_keeps_replaced_outputs_aside(spark, scratch):

@@ -5,6 +5,7 @@ import pytest
 from ledgerlift import jobs
 from ledgerlift.functions import dates
 from ledgerlift.operators import approx, balances, chart, corrections, dedup, journal, periods, profile, quality
+from ledgerlift.sources.ledger import read_accounts, read_journal
 from oracle import assert_same_rows
 
 PAIRS = {
@@ -20,7 +21,6 @@ PAIRS = {
     "transaction_shape": balances.TRANSACTION_SHAPE_SQL,
     "single_sided_transactions": balances.SINGLE_SIDED_TRANSACTIONS_SQL,
     "mixed_date_transactions": balances.MIXED_DATE_TRANSACTIONS_SQL,
-    "quality_report": quality.QUALITY_REPORT_SQL,
     "clean_lines": quality.CLEAN_LINES_SQL,
     "normalize_dates": dates.NORMALIZE_DATES_SQL,
     "coerce_timestamps": dates.COERCE_TIMESTAMPS_SQL,
@@ -56,3 +56,11 @@ PAIRS = {
 def test_job_matches_sql(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     assert_same_rows(getattr(jobs, name)(spark, path), path, PAIRS[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_quality_metrics_match_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    j = read_journal(spark, path)
+    metrics = quality.quality_metrics(journal.transform_journal(j, read_accounts(spark, path)), quality.exclusion_ids(j))
+    assert_same_rows(metrics, path, quality.QUALITY_REPORT_SQL)
