@@ -6,10 +6,12 @@ its nearest cell as one byte per subspace. A search then looks up the distance
 to each code in a table instead of computing it, and only candidates within
 reach are compared by exact cosine.
 
-Enough cells are probed to lose nothing: a cell is skipped only when the
-plane between it and the query's own cell is farther away than two similar
-vectors can be. The table distance is likewise allowed the error that each
-code is known to have.
+Which cells to probe follows from the plane between a cell and the query's own.
+Two similar vectors differ in a direction of their own, so of the distance
+between them only a part, of ``1 / sqrt(dimensions)`` on average, leads across a
+given plane. Cells whose plane is more than ``MARGIN`` times as far away are
+skipped. The table distance is allowed the error that each code is known to
+have, so within the probed cells nothing is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from ledgerlift.llm.components import connected_components
 from ledgerlift.llm.hashing import map_groups, map_rows
@@ -34,6 +37,7 @@ VECTORS_A_CELL = 500
 MOST_CELLS = 512
 BLOCK_VECTORS = 4000
 ROUNDS = 8
+MARGIN = 2.0
 SLACK = 1e-6
 
 _FILED = pa.schema([("label", pa.int64()), ("cell", pa.int64()), ("block", pa.int64()), ("query", pa.int32()), ("vec_id", pa.int64()), ("copies", pa.int64()), ("codes", pa.binary()), ("error", pa.float64()), ("vector", pa.binary())])
@@ -84,12 +88,13 @@ class VectorIndex:
         return own, codes.astype(np.uint8), np.sqrt((left**2).sum(1))
 
     def probes(self, x: np.ndarray, reach: float) -> np.ndarray:
-        """Which cells may hold a vector within ``reach`` of each row of ``x``."""
+        """Which cells are likely to hold a vector within ``reach`` of each row of ``x``; its own always is."""
+        across = min(reach, MARGIN * reach / np.sqrt(x.shape[1]))
         away = _nearest(x, self.cells)
         own = away.argmin(1)
         between = np.sqrt(_nearest(self.cells, self.cells))[own]
         plane = (away - away[np.arange(len(x)), own][:, None]) / (2 * np.maximum(between, 1e-12))
-        return plane <= reach + SLACK
+        return plane <= across + SLACK
 
     def distances(self, query: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Distances from queries to coded vectors of a cell, by table look-up."""
@@ -97,8 +102,11 @@ class VectorIndex:
         return np.sqrt(sum(t[:, c] for t, c in zip(tables, codes.T)))
 
 
-def _unit(vectors: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
+def _unit(vectors: list[bytes], kind: str) -> np.ndarray:
+    """Vectors of length 1, in double precision, from the raw numbers of non-zero ones."""
+    x = np.frombuffer(b"".join(vectors), kind).reshape(len(vectors), -1).astype(float)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -111,6 +119,8 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
     and counted by their copies. An empty table gives no rows.
     """
     spark, stage = vectors.sparkSession, Stage(vectors.sparkSession, "vectors")
+    # Single-precision numbers travel as they are, in half the space.
+    kind = "<f4" if vectors.schema["embedding"].dataType.elementType == FloatType() else "<f8"
     given = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False))
@@ -125,7 +135,7 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
 
     if n:
         index = _fitted(distinct, n, width)
-        found = stage.write(_found(distinct, index, width, least))
+        found = stage.write(_found(distinct, index, width, least, kind))
         links = connected_components(found.where("other IS NOT NULL").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     else:
         found = spark.createDataFrame([], "vec_id long, n_links long, other long")
@@ -154,7 +164,7 @@ def _fitted(distinct: DataFrame, n: int, width: int) -> VectorIndex:
     return VectorIndex.fit(x, min(MOST_CELLS, -(-n // VECTORS_A_CELL)))
 
 
-def _found(distinct: DataFrame, index: VectorIndex, width: int, least: float) -> DataFrame:
+def _found(distinct: DataFrame, index: VectorIndex, width: int, least: float, kind: str) -> DataFrame:
     """Links per vector and block searched, and edges that join what links join."""
     shared = distinct.sparkSession.sparkContext.broadcast(index)
     reach = float(np.sqrt(max(0.0, 2 - 2 * least)))
@@ -162,14 +172,15 @@ def _found(distinct: DataFrame, index: VectorIndex, width: int, least: float) ->
     def filed(rows: Iterator[tuple]) -> Iterator[tuple]:
         """Each vector once under its cell, and as a query under every cell to probe."""
         for vec_id, label, copies, v in rows:
-            x = np.zeros(width)
-            x[: len(v)] = np.asarray(v) / np.abs(v).max()
-            x /= np.linalg.norm(x)
+            raw = np.zeros(width, kind)
+            raw[: len(v)] = v
+            raw = raw.tobytes()
+            x = _unit([raw], kind)
             group = label * 65536 + len(v) % 65536
-            cells, codes, error = shared.value.encode(x[None])
-            yield group, int(cells[0]), 0, 0, vec_id, copies, codes.tobytes(), float(error[0]), x.tobytes()
-            for cell in np.flatnonzero(shared.value.probes(x[None], reach)[0]).tolist():
-                yield group, cell, 0, 1, vec_id, copies, None, None, x.tobytes()
+            cells, codes, error = shared.value.encode(x)
+            yield group, int(cells[0]), 0, 0, vec_id, copies, codes.tobytes(), float(error[0]), raw
+            for cell in np.flatnonzero(shared.value.probes(x, reach)[0]).tolist():
+                yield group, cell, 0, 1, vec_id, copies, None, None, raw
 
     rows = map_rows(distinct.select("vec_id", "label", "copies", "v"), filed, FILED, _FILED)
     # A cell is cut into blocks of vectors, and its queries go to every block.
@@ -188,22 +199,22 @@ def _found(distinct: DataFrame, index: VectorIndex, width: int, least: float) ->
                 continue
             queries.append(row)
             if len(queries) == 1000:
-                yield from _compared(shared.value, key[1], filed, queries, reach, least)
+                yield from _compared(shared.value, key[1], filed, queries, reach, least, kind)
                 queries = []
         if queries and filed:
-            yield from _compared(shared.value, key[1], filed, queries, reach, least)
+            yield from _compared(shared.value, key[1], filed, queries, reach, least, kind)
 
     return map_groups(placed, ["label", "cell", "block"], ["query", "vec_id"], search, "vec_id long, n_links long, other long", _FOUND)
 
 
-def _compared(index: VectorIndex, cell: int, filed: list[tuple], queries: list[tuple], reach: float, least: float) -> Iterator[tuple]:
+def _compared(index: VectorIndex, cell: int, filed: list[tuple], queries: list[tuple], reach: float, least: float, kind: str) -> Iterator[tuple]:
     """For each query its number of links in the block, and a spanning set of the links."""
     if not filed:
         return
     ids, copies = np.array([r[4] for r in filed]), np.array([r[5] for r in filed])
     codes = np.frombuffer(b"".join(r[6] for r in filed), np.uint8).reshape(len(filed), -1)
-    errors, x = np.array([r[7] for r in filed]), _unit([r[8] for r in filed])
-    asked, q = np.array([r[4] for r in queries]), _unit([r[8] for r in queries])
+    errors, x = np.array([r[7] for r in filed]), _unit([r[8] for r in filed], kind)
+    asked, q = np.array([r[4] for r in queries]), _unit([r[8] for r in queries], kind)
     near = index.distances(q, cell, codes) <= reach + errors + SLACK
     linked = np.zeros_like(near)
     for i in np.flatnonzero(near.any(1)):
