@@ -16,14 +16,21 @@ NAMES = sorted(
 )
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs return the frames they would store, so that the plans are those of the computation."""
+    monkeypatch.setattr(jobs, "materialize", lambda df, label: df)
+    monkeypatch.setattr(jobs, "_with_csv", lambda df, file_name: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_shape(spark, data_root, name):
-    # At sf0.001 the quality gate fails and no report lines exist, so the report text is built on sf0.01.
-    folder = "sf0.01" if name == "quality_report_text" else "sf0.001"
+    # At sf0.001 the quality gate fails.
+    folder = "sf0.01" if name in ("quality_report", "quality_report_text") else "sf0.001"
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/{folder}"))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
