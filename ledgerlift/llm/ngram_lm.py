@@ -67,7 +67,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     carried. An empty table gives no rows.
     """
     stage = Stage(docs.sparkSession, "language-model")
-    group = F.coalesce(F.floor(F.col("doc_id") / GROUP_DOCS), F.lit(-1)).cast("long").alias("grp")
+    # Rows without an id are spread by their text.
+    unnamed = -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    group = F.coalesce(F.floor(F.col("doc_id") / GROUP_DOCS), unnamed).cast("long").alias("grp")
     docs = docs.select(group, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 << max(0, int(chars // PART_CHARS)).bit_length()

@@ -28,9 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.tokens import default_tokenizer, encoder
-from ledgerlift.session import new_work_dir
+from ledgerlift.session import bounded_broadcast, new_work_dir
 
 END_ID = 2
+# Most records in a file, which a reader takes in as a whole.
+FILE_RECORDS = 20_000
+# Fewest documents worth a task of their own.
+TASK_DOCS = 1000
 HEAD = struct.Struct("<QI")
 BODY = struct.Struct("<qBB")
 CHECK = struct.Struct("<I")
@@ -71,6 +75,18 @@ def unframe(data: memoryview, at: int = 0) -> tuple[int | None, np.ndarray, int]
     return None if null else doc_id, np.frombuffer(body[BODY.size :], f"<u{width}"), start + length + CHECK.size + 1
 
 
+def in_id_order(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted in partitions that follow each other in ascending id; null ids come first.
+
+    The ranges are found from the ids alone, so texts are read once.
+    """
+    most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(most, docs.count() // TASK_DOCS))
+    bounds = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
+    below = F.filter(F.lit(bounds or []).cast("array<bigint>"), lambda bound: bound < F.col("doc_id"))
+    return docs.repartitionById(parts, F.least(F.size(below), F.lit(parts - 1))).sortWithinPartitions("doc_id")
+
+
 def write_records(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Encode every whole text, end it with ``end_id`` and write the records and their index under ``path``.
 
@@ -88,9 +104,10 @@ def write_records(docs: DataFrame, path: str, tokenizer: str | None = None, end_
                 rows = zip(part.column(0).to_pylist(), part.column(1))
                 yield pa.RecordBatch.from_pydict({"record": pa.array([frame(k, encode(t.as_py()) + end) for k, t in rows], pa.binary())})
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = in_id_order(docs.select(F.col("doc_id").cast("long"), "text"))
     # A string column is written byte for byte, and Spark commits whole files only.
-    ordered.mapInArrow(frames, "record binary").select(F.col("record").cast("string")).write.text(f"{path}/records")
+    records = ordered.mapInArrow(frames, "record binary").select(F.col("record").cast("string"))
+    records.write.option("maxRecordsPerFile", FILE_RECORDS).text(f"{path}/records")
     spark = docs.sparkSession
     index = _files(spark, path).mapInArrow(_entries, INDEX)
     index.write.parquet(f"{path}/index")
@@ -140,11 +157,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Checksums are verified; a damaged record fails the job.
     """
     totals = spark.read.parquet(f"{path}/index").groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    # One row per file.
-    order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file. Names hold the number of the task and that of its file.
+    numbers = [F.regexp_extract("file", pattern, 1).cast("int") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$")]
+    order = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("file_start"))
     rows = _files(spark, path).mapInArrow(_sequences, SEQUENCE)
-    return rows.join(starts, "file").select("doc_id", (F.col("file_start") + F.col("before_in_file")).alias("start"), "ids")
+    return rows.join(bounded_broadcast(starts), "file").select("doc_id", (F.col("file_start") + F.col("before_in_file")).alias("start"), "ids")
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
