@@ -71,7 +71,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     unnamed = -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 20))
     group = F.coalesce(F.floor(F.col("doc_id") / GROUP_DOCS), unnamed).cast("long").alias("grp")
     docs = docs.select(group, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    sizes = F.sum(F.length("text")), F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    chars, words = (n or 0 for n in docs.agg(*sizes).first())
     parts = 1 << max(0, int(chars // PART_CHARS)).bit_length()
     shift = np.uint64(64 - parts.bit_length() + 1)
 
@@ -116,7 +117,6 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     counted = map_rows(docs, sent, "part long, grp long, grams binary, counts binary", _COUNTS, ROWS_AT_ONCE)
     totals = stage.write(map_groups(counted, ["part"], ["grp"], count, "grp long, part long, totals binary", _TOTALS))
-    words = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
 
     def score(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         known, texts = [], []
