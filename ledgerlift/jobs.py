@@ -22,17 +22,19 @@ from ledgerlift.operators import (
     corrections,
     dedup,
     graph,
+    hierarchy,
     journal,
     periods,
     profile,
     quality,
+    reconciliation,
 )
 from ledgerlift.operators.membership import materialize
 from ledgerlift.plans import migration, report
 from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
 from ledgerlift.session import join_path, new_work_dir
 from ledgerlift.sources import csv_io, export_files, partitioned, tables
-from ledgerlift.sources.ledger import read_accounts, read_corrections, read_csv_lines, read_journal
+from ledgerlift.sources.ledger import read_account_tree, read_accounts, read_corrections, read_csv_lines, read_journal
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -482,3 +484,34 @@ def corrected_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     merged = corrections.merge_corrections(read_journal(spark, folder), read_corrections(spark, folder))
     transformed = journal.transform_journal(merged, read_accounts(spark, folder))
     return quality.quality_metrics(transformed, quality.exclusion_ids(merged))
+
+
+# --- hierarchy, opening entry and reconciliation -------------------------------
+
+
+def chart_rollup_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances of every account and heading, with everything below it."""
+    j, a = _inputs(spark, folder)
+    return hierarchy.rollup_balances(j, a, read_account_tree(spark, folder))
+
+
+def opening_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening entry of the next ledger, stored as a table."""
+    j, a = _inputs(spark, folder)
+    return materialize(hierarchy.opening_entry(j, a, read_account_tree(spark, folder)), "opening-journal")
+
+
+def migration_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: how the journal's total becomes the migrated balance."""
+    j, a = _inputs(spark, folder)
+    return reconciliation.migration_reconciliation(j, a)
+
+
+def unbalanced_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unbalanced transaction: which single repair would balance it."""
+    return reconciliation.unbalanced_triage(read_journal(spark, folder), read_corrections(spark, folder))
+
+
+def account_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Money moved from each account to each other account in balanced transactions."""
+    return reconciliation.account_flows(read_journal(spark, folder))

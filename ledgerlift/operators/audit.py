@@ -11,8 +11,8 @@ history:
   leading letters, e.g. ``PO`` or ``INV``) rarely used on that account, and
   large round amounts.
 
-``anomaly_score`` adds the capped z-score and the flag weights, so auditors
-can sort by it. Per-account and per-(account, memo kind) statistics are
+``anomaly_score`` adds the z-score, on a logarithmic scale so that a large
+amount never hides the flags, and the flag weights; auditors can sort by it. Per-account and per-(account, memo kind) statistics are
 aggregated with partial aggregation and joined back, broadcast when their
 size is proven small.
 
@@ -36,14 +36,13 @@ from ledgerlift.schema import JOURNAL_COLUMNS
 from ledgerlift.session import bounded_broadcast
 
 SKETCH_ACCURACY = 10_000
-Z_CAP = 10.0
 RARE_MEMO_SHARE = 0.01
 ROUND_AMOUNT = 1000
 # A memo feature votes only with enough support and a clear lift over the
 # account's base rate; otherwise the most frequent account is suggested.
 MIN_SUPPORT = 20
 MIN_LIFT = 2.0
-# Flag weights added to the capped z-score.
+# Flag weights added to the logarithm of the z-score.
 WEIGHTS = {
     "unreadable_date": 3.0,
     "outside_year": 2.0,
@@ -110,7 +109,7 @@ def amount_anomaly_lines(journal: DataFrame, accounts: DataFrame, year: int = FI
     }
     flag_cols = [F.coalesce(cond, F.lit(False)).alias(name) for name, cond in flags.items()]
     with_flags = scored.select(*JOURNAL_COLUMNS, "txn_date", amount_z.alias("amount_z"), *flag_cols)
-    score = F.least(F.coalesce(F.col("amount_z"), F.lit(0.0)), F.lit(Z_CAP))
+    score = F.log2(1 + F.coalesce(F.col("amount_z"), F.lit(0.0)))
     for name, weight in WEIGHTS.items():
         score = score + F.when(F.col(name), F.lit(weight)).otherwise(F.lit(0.0))
     reasons = F.filter(

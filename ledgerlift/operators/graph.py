@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerlift.operators.membership import materialize
 
-# Large-star/small-star needs O(log^2 n) rounds; this cap is far above that for any chart size.
-MAX_ROUNDS = 400
-
 
 def _edges_from_transactions(journal: DataFrame) -> tuple[DataFrame, DataFrame]:
     posted = (
@@ -68,14 +65,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (smallest node of its component) for an undirected edge list ``u``, ``v``."""
     current = materialize(edges.select("u", "v"), "cc-edges")
-    for _ in range(MAX_ROUNDS):
+    changed = True
+    while changed:
         nxt = materialize(_small_star(_large_star(current)), "cc-edges")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both lists hold distinct edges.
+        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence each component is a star around its smallest node.
     both = current.select("u", "v").unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
     label = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))

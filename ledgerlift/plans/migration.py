@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlift.operators.balances import account_summary, balance_validation
 from ledgerlift.operators.journal import FISCAL_YEAR, transform_journal
@@ -39,12 +39,15 @@ from ledgerlift.operators.quality import (
     quality_metrics,
 )
 from ledgerlift.plans.report import write_report
-from ledgerlift.schema import JOURNAL_COLUMNS
+from ledgerlift.schema import ACCOUNTS, JOURNAL
 from ledgerlift.session import join_path, make_dirs, path_exists, rename_path, spread
-from ledgerlift.sources.csv_io import read_csv_text, write_csv
+from ledgerlift.sources.csv_io import NULL_TOKENS, read_csv, read_csv_text, write_csv
 from ledgerlift.sources.tables import load_if_absent, read_stored
 
 OUTPUTS = {"transformed": "transformed.csv", "validation": "validation.csv", "summary": "summary.csv", "report": "report.txt"}
+# The columns of the journal that a migration reads.
+POSTING = StructType([JOURNAL[c] for c in ("transaction_id", "transaction_date", "account_number", "amount")])
+SUMMARY = StructType([StructField("account_name", StringType()), StructField("final_balance", DecimalType(38, 2))])
 METRICS_SCHEMA = StructType(
     [
         StructField("total_records", LongType()),
@@ -101,7 +104,7 @@ def run_migration(
     step = after_step or (lambda name: None)
     load_if_absent(spark, {"accounts": accounts, "journal_entries": journal}, warehouse, replace_tables)
     step("load")
-    stored_journal = read_stored(spark, warehouse, "journal_entries", JOURNAL_COLUMNS)
+    stored_journal = read_stored(spark, warehouse, "journal_entries", POSTING.names)
     stored_accounts = read_stored(spark, warehouse, "accounts", ["account_number", "account_name"])
 
     # Written once to the shared folder and reused by every later step, so the
@@ -126,6 +129,21 @@ def run_migration(
     return metrics
 
 
+def migrate_csv_files(
+    spark: SparkSession, journal_path: str, accounts_path: str, out_dir: str, warehouse: str, threshold_pct: float = THRESHOLD_PCT
+) -> DataFrame:
+    """Run the migration from two CSV files with headers, replacing the stored tables; returns the account summary.
+
+    Columns are found by name. Empty, ``NA`` and ``null`` fields are NULL; an
+    amount that is no number fails the load. The quality gate is that of
+    ``run_migration``.
+    """
+    journal = read_csv(spark, journal_path, POSTING, NULL_TOKENS)
+    accounts = read_csv(spark, accounts_path, ACCOUNTS, NULL_TOKENS)
+    run_migration(spark, journal, accounts, out_dir, warehouse, threshold_pct, replace_tables=True)
+    return read_csv(spark, join_path(out_dir, OUTPUTS["summary"]), SUMMARY)
+
+
 def report_if_passed(
     spark: SparkSession,
     transformed: DataFrame,

@@ -36,6 +36,14 @@ JOURNAL = StructType(
     ]
 )
 
+ACCOUNT_TREE = StructType(
+    [
+        StructField("account_number", LongType()),
+        StructField("parent_number", LongType()),
+        StructField("account_type", StringType()),
+    ]
+)
+
 CORRECTIONS = StructType(
     [
         StructField("correction_id", LongType()),

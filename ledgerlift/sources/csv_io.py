@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from ledgerlift.functions.dates import coerce_timestamp
+from ledgerlift.schema import require_columns
+
+# Fields that stand for a missing value in delivered files.
+NULL_TOKENS = ("", "NA", "null")
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -85,9 +91,7 @@ def read_csv_text(spark: SparkSession, path: str, null_tokens: tuple[str, ...] =
 def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Scan CSV files and return the schema's columns, taken by header name and cast."""
     text = read_csv_text(spark, path, null_tokens)
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"Column '{missing[0]}' not found in {path}.")
+    require_columns(text, [f.name for f in schema.fields], path)
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -96,9 +100,19 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**{**READ_OPTIONS, "inferSchema": "true"}).csv(path)
 
 
-def read_csv_dates(spark: SparkSession, path: str, date_columns: list[str]) -> DataFrame:
-    """Scan CSV files as text and read the named columns as UTC timestamps (NULL when unreadable)."""
-    from ledgerlift.functions.dates import coerce_timestamp
+def read_csv_dates(
+    spark: SparkSession, path: str, date_columns: list[str], schema: StructType, null_tokens: tuple[str, ...] = NULL_TOKENS
+) -> DataFrame:
+    """Scan CSV files by header, reading the named columns as UTC instants and the others by ``schema``.
 
+    An unreadable date is NULL. A date column that the files lack is an error.
+    """
     text = read_csv_text(spark, path)
-    return text.select(*[coerce_timestamp(c).alias(c) if c in date_columns else F.col(c) for c in text.columns])
+    require_columns(text, [*date_columns, *schema.names], path)
+
+    def column(name: str, data_type) -> "F.Column":
+        if name in date_columns:
+            return coerce_timestamp(name).alias(name)
+        return F.when(~F.col(name).isin(*null_tokens), F.col(name)).cast(data_type).alias(name)
+
+    return text.select(*[column(f.name, f.dataType) for f in schema.fields])

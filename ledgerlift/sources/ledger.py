@@ -25,6 +25,10 @@ def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return S.conform(read_table(spark, folder, "accounts"), S.ACCOUNTS)
 
 
+def read_account_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return S.conform(read_table(spark, folder, "account_tree"), S.ACCOUNT_TREE)
+
+
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:
     return S.conform(read_table(spark, folder, "journal_entries"), S.JOURNAL)
 
