@@ -383,8 +383,9 @@ def sql_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the ledger tables, then create and fill a table of 2024 lines with a SQL statement."""
+    """Load the ledger tables, then create and fill a table of lines dated 2024 with a SQL statement."""
     j, a = _inputs(spark, folder)
+    j = j.withColumn("txn_date", normalize_date("transaction_date"))
     warehouse = _warehouse(spark)
     tables.load_if_absent(spark, {"accounts": a, "journal_entries": j}, warehouse)
     target = tables.table_location(warehouse, "journal_2024").replace("'", "\\'")
@@ -392,7 +393,7 @@ def sql_statement(spark: SparkSession, folder: str) -> DataFrame:
     tables.sql_statement(
         spark,
         f"CREATE TABLE journal_2024 USING parquet LOCATION '{target}' AS "
-        "SELECT * FROM journal_entries WHERE transaction_date LIKE '2024-%'",
+        "SELECT * EXCEPT (txn_date) FROM journal_entries WHERE year(txn_date) = 2024",
     )
     return spark.table("journal_2024")
 
