@@ -6,12 +6,12 @@ its nearest cell as one byte per subspace. A search then looks up the distance
 to each code in a table instead of computing it, and only candidates within
 reach are compared by exact cosine.
 
-Which cells to probe follows from the plane between a cell and the query's own.
-Two similar vectors differ in a direction of their own, so of the distance
-between them only a part, of ``1 / sqrt(dimensions)`` on average, leads across a
-given plane. Cells whose plane is more than ``MARGIN`` times as far away are
-skipped. The table distance is allowed the error that each code is known to
-have, so within the probed cells nothing is lost.
+Which cells to probe follows from the plane between a cell and the query's own:
+a cell is skipped only if that plane is out of reach, as all its vectors then
+are. The table distance is allowed the error that each code is known to have.
+So no link is lost, however the vectors are spread. Where they vary evenly in
+many directions few planes are out of reach; cells are therefore large, so that
+a vector is sent to few of them.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ LEAST_COSINE = 0.93
 SUBSPACES = 8
 CODES = 256
 SAMPLE_VECTORS = 20_000
-VECTORS_A_CELL = 500
+# Vectors of the largest label that share a cell, on average.
+VECTORS_A_CELL = 4000
 MOST_CELLS = 512
 BLOCK_VECTORS = 4000
 ROUNDS = 8
-MARGIN = 2.0
 SLACK = 1e-6
 
 _FILED = pa.schema([("label", pa.int64()), ("cell", pa.int64()), ("block", pa.int64()), ("query", pa.int32()), ("vec_id", pa.int64()), ("copies", pa.int64()), ("codes", pa.binary()), ("error", pa.float64()), ("vector", pa.binary())])
@@ -88,13 +88,12 @@ class VectorIndex:
         return own, codes.astype(np.uint8), np.sqrt((left**2).sum(1))
 
     def probes(self, x: np.ndarray, reach: float) -> np.ndarray:
-        """Which cells are likely to hold a vector within ``reach`` of each row of ``x``; its own always is."""
-        across = min(reach, MARGIN * reach / np.sqrt(x.shape[1]))
+        """Which cells can hold a vector within ``reach`` of each row of ``x``; its own always can."""
         away = _nearest(x, self.cells)
         own = away.argmin(1)
         between = np.sqrt(_nearest(self.cells, self.cells))[own]
         plane = (away - away[np.arange(len(x)), own][:, None]) / (2 * np.maximum(between, 1e-12))
-        return plane <= across + SLACK
+        return plane <= reach + SLACK
 
     def distances(self, query: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Distances from queries to coded vectors of a cell, by table look-up."""
@@ -131,10 +130,11 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.any_value("v").alias("v")
     )
     distinct = stage.write(distinct)
-    n, width = distinct.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    labels = distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("v")).alias("width"))
+    largest, width = labels.agg(F.max("n"), F.max("width")).first()
 
-    if n:
-        index = _fitted(distinct, n, width)
+    if largest:
+        index = _fitted(distinct, largest, width)
         found = stage.write(_found(distinct, index, width, least, kind))
         links = connected_components(found.where("other IS NOT NULL").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     else:
@@ -154,14 +154,14 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
     )
 
 
-def _fitted(distinct: DataFrame, n: int, width: int) -> VectorIndex:
-    """The index, fitted on at most ``SAMPLE_VECTORS`` vectors drawn by a hash of their id."""
+def _fitted(distinct: DataFrame, largest: int, width: int) -> VectorIndex:
+    """The index for labels of up to ``largest`` vectors, fitted on at most ``SAMPLE_VECTORS`` drawn by a hash of their id."""
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("v").toPandas()["v"]
     x = np.zeros((len(sample), width))
     for i, v in enumerate(sample):
         x[i, : len(v)] = np.asarray(v) / np.abs(v).max()
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    return VectorIndex.fit(x, min(MOST_CELLS, -(-n // VECTORS_A_CELL)))
+    return VectorIndex.fit(x, min(MOST_CELLS, -(-largest // VECTORS_A_CELL)))
 
 
 def _found(distinct: DataFrame, index: VectorIndex, width: int, least: float, kind: str) -> DataFrame:

@@ -168,6 +168,16 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i] == (0, i, True) for i in [*range(300, 306), 400])
 
 
+def test_vectors_that_vary_in_few_directions_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_A_CELL", 100)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1200, 4)) @ rng.normal(size=(4, 96))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    got = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((x @ x.T >= 0.93).sum(1) - 1).tolist()))
+
+
 def test_language_model_matches_plain_counts(docs):
     texts = [[w.lower() for w in _words(t)] for t in TEXTS]
     counts = Counter(g for t in texts for g in [*t, *zip(t, t[1:])])
