@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.hashing import map_groups, map_rows, mixed, run_hashes, word_hashes
 from ledgerlift.llm.staging import Stage
 
-ORDER = 2
+ORDER = 5
 BACKOFF = 0.4
 GROUP_DOCS = 512
 # Characters of text whose n-grams one partition counts, on average.
@@ -147,5 +147,5 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of all documents under the bigram model of all other documents."""
+    """Scores of all documents under the five-gram model of all other documents."""
     return score_documents(spark.read.parquet(f"{folder}/documents.parquet"))

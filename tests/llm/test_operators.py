@@ -180,17 +180,18 @@ def test_vectors_that_vary_in_few_directions_keep_all_links(spark, monkeypatch):
 
 def test_language_model_matches_plain_counts(docs):
     texts = [[w.lower() for w in _words(t)] for t in TEXTS]
-    counts = Counter(g for t in texts for g in [*t, *zip(t, t[1:])])
+    grams = lambda t: Counter(tuple(t[i : i + n]) for n in range(1, 6) for i in range(len(t) - n + 1))
+    counts = sum(map(grams, texts), Counter())
     total = sum(map(len, texts))
     for r in ngram_lm.score_documents(docs).collect():
         words, value = texts[r.doc_id], 0.0
-        own = Counter([*words, *zip(words, words[1:])])
+        own = grams(words)
         for i, w in enumerate(words):
-            score = math.log(max(counts[w] - own[w], 0.5) / max(1, total - len(words)))
-            if i:
-                pair, before = (words[i - 1], w), words[i - 1]
-                seen = counts[pair] - own[pair]
-                score = math.log(seen / max(1, counts[before] - own[before])) if seen else score + math.log(0.4)
+            score = math.log(max(counts[w,] - own[w,], 0.5) / max(1, total - len(words)))
+            for n in range(1, min(i, 4) + 1):
+                run = tuple(words[i - n : i + 1])
+                seen, before = counts[run] - own[run], counts[run[:-1]] - own[run[:-1]]
+                score = math.log(seen / max(1, before)) if seen else score + math.log(0.4)
             value += score
         assert r.n_words == len(words) and math.isclose(r.log_score, value, rel_tol=1e-9, abs_tol=1e-9)
 
