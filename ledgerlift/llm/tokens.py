@@ -72,11 +72,25 @@ class Encoder:
     def __init__(self, path: str):
         self.pieces = _Pieces(path)
         self.words = _Words(self.pieces)
+        added = self.pieces.tokenizer.get_added_tokens_decoder()
+        self.added = {token.content: i.to_bytes(4, "little") for i, token in added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cuts = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text as little-endian unsigned 32-bit integers; null is empty."""
+        """Ids of the whole text as little-endian unsigned 32-bit integers; null is empty.
+
+        Tokens that the file adds to the vocabulary, such as end markers, keep
+        their own ids, and the text between them is encoded by itself.
+        """
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return b"".join(self.added.get(part) or self._between(part) for part in self.cuts.split(text) if part)
+        return self._between(text)
+
+    def _between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if JOINED_SPACES.search(text):
             return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
         head, *rest = text.split(" ")

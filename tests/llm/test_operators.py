@@ -43,7 +43,7 @@ def _words(text):
 
 def test_word_cache_encodes_like_the_tokenizer(tokenizer):
     rng = np.random.default_rng(3)
-    parts = ["a", "Don't", " ", "  ", "\n", "\t ", "é", "42", "!?", " ", "日本", "x" * 90, " \n "]
+    parts = ["a", "Don't", " ", "  ", "\n", "\t ", "é", "42", "!?", " ", "日本", "x" * 90, " \n ", "<|endoftext|>"]
     for _ in range(500):
         text = "".join(rng.choice(parts, 12))
         assert np.frombuffer(encoder(default_tokenizer()).encode(text), "<u4").tolist() == _ids(tokenizer, text), repr(text)
