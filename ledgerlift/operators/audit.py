@@ -16,12 +16,12 @@ amount never hides the flags, and the flag weights; auditors can sort by it. Per
 aggregated with partial aggregation and joined back, broadcast when their
 size is proven small.
 
-``orphan_account_suggestion`` learns, from valid lines, which chart account
-each memo feature (memo kind, memo words, amount sign and magnitude) points
-to most often; a line posted to an unknown account gets the account with
-the largest summed evidence over its own features. Each line meets only one
-candidate per feature, never every account, so the work grows with the
-number of features, not lines times accounts.
+``orphan_account_suggestion`` learns, from valid lines, how often each memo
+feature (memo kind, memo words, amount sign and magnitude) occurs with each
+chart account. A line posted to an unknown account gets the account with the
+largest log-odds: its base rate and the evidence of all the line's features,
+smoothed so that accounts with few lines need clear evidence. Lines with equal features are
+judged once, so the work grows with the number of different feature sets.
 """
 
 from __future__ import annotations
@@ -38,10 +38,8 @@ from ledgerlift.session import bounded_broadcast
 SKETCH_ACCURACY = 10_000
 RARE_MEMO_SHARE = 0.01
 ROUND_AMOUNT = 1000
-# A memo feature votes only with enough support and a clear lift over the
-# account's base rate; otherwise the most frequent account is suggested.
-MIN_SUPPORT = 20
-MIN_LIFT = 2.0
+# Lines with the features of the whole ledger that are added to each account's own.
+SMOOTHING = 10.0
 # Flag weights added to the logarithm of the z-score.
 WEIGHTS = {
     "unreadable_date": 3.0,
@@ -130,25 +128,23 @@ def amount_anomaly_lines(journal: DataFrame, accounts: DataFrame, year: int = FI
     )
 
 
-def _features(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns with one row per feature: memo kind, memo words, amount sign and magnitude."""
+def _features():
+    """Features of a line in a fixed order: memo kind, memo words, amount sign and magnitude."""
     words = F.filter(
         F.split(F.lower(F.regexp_replace(F.coalesce(F.col("description"), F.lit("")), r"[^\p{L}]+", " ")), " "),
         lambda w: F.length(w) > 1,
     )
     sign = F.when(F.col("amount") > 0, F.lit("debit")).when(F.col("amount") < 0, F.lit("credit")).otherwise("zero")
     magnitude = F.floor(F.log10(F.greatest(F.abs(F.coalesce(F.col("amount"), F.lit(0))).cast("double"), F.lit(0.01))))
-    feats = F.array_distinct(
-        F.concat(
-            F.transform(words, lambda w: F.concat(F.lit("w:"), w)),
-            F.array(
-                F.concat(F.lit("k:"), memo_kind()),
-                F.concat(F.lit("s:"), sign),
-                F.concat(F.lit("m:"), sign, F.lit(":"), magnitude.cast("string")),
-            ),
-        )
+    feats = F.concat(
+        F.transform(words, lambda w: F.concat(F.lit("w:"), w)),
+        F.array(
+            F.concat(F.lit("k:"), F.coalesce(memo_kind(), F.lit(""))),
+            F.concat(F.lit("s:"), sign),
+            F.concat(F.lit("m:"), sign, F.lit(":"), magnitude.cast("string")),
+        ),
     )
-    return lines.select(*keep, F.explode(feats).alias("feature"))
+    return F.array_sort(F.array_distinct(feats))
 
 
 def _argmax_account(score: str):
@@ -156,23 +152,11 @@ def _argmax_account(score: str):
     return F.max(F.struct(F.col(score).alias("v"), (-F.col("account_number")).alias("neg")))
 
 
-def feature_votes(train: DataFrame) -> DataFrame:
-    """Per feature: the account it points to most often, weighted by log-lift over that account's base rate."""
-    total = train.count()
-    base = train.groupBy("account_number").agg(F.count(F.lit(1)).alias("acct_lines"))
-    counts = _features(train, ["account_number"]).groupBy("feature", "account_number").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_feature = counts.groupBy("feature").agg(F.sum("n").alias("feature_lines"), _argmax_account("n").alias("top"))
-    top = per_feature.select(
-        "feature", "feature_lines", F.col("top.v").alias("n"), (-F.col("top.neg")).alias("account_number")
-    )
-    lift = (F.col("n") / F.col("feature_lines")) / (F.col("acct_lines") / F.lit(max(total, 1)))
-    return (
-        top.join(bounded_broadcast(base), "account_number")
-        .where((F.col("n") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
-        .select("feature", "account_number", F.log(lift).alias("weight"))
-    )
+def feature_counts(train: DataFrame) -> DataFrame:
+    """Per feature and account: ``n`` lines with both, and ``feature_lines`` with the feature."""
+    features = train.select("account_number", F.explode(_features()).alias("feature"))
+    counts = materialize(features.groupBy("feature", "account_number").agg(F.count(F.lit(1)).alias("n")), "feature-counts")
+    return counts.join(counts.groupBy("feature").agg(F.sum("n").alias("feature_lines")), "feature")
 
 
 def majority_account(train: DataFrame):
@@ -188,23 +172,34 @@ def majority_account(train: DataFrame):
 def suggest_accounts(train: DataFrame, lines: DataFrame) -> DataFrame:
     """For each row of ``lines`` (keyed by ``_row``): suggested account and its evidence.
 
-    Rows whose features point nowhere get the most frequent training account.
+    ``evidence`` is by how much the account's log-odds exceed those of the most
+    frequent training account, which rows whose features point nowhere get.
     """
-    votes = feature_votes(train)
-    evidence = (
-        _features(lines, ["_row"])
-        .join(votes, "feature")
-        .groupBy("_row", "account_number")
-        .agg(F.sum("weight").alias("evidence"))
-    )
-    best = evidence.groupBy("_row").agg(_argmax_account("evidence").alias("b")).select(
-        "_row", (-F.col("b.neg")).alias("suggested_account"), F.col("b.v").alias("evidence")
-    )
-    fallback = majority_account(train)
-    return lines.select("_row").join(best, "_row", "left").select(
+    total = train.count()
+    accounts = small_side(train.groupBy("account_number").agg(F.count(F.lit(1)).alias("account_lines")), "account-lines")
+    usual = F.lit(majority_account(train)).cast("bigint")
+    keyed = lines.select("_row", _features().alias("_features"))
+    sets = keyed.select("_features").distinct()
+    counts = feature_counts(train)
+    met = sets.withColumn("feature", F.explode("_features")).join(counts, "feature")
+    known = met.groupBy("_features").agg(F.count_distinct("feature").alias("n_known"))
+    # What a feature adds for an account that has it, over one that never does.
+    weight = F.log1p(F.col("n") * F.lit(total) / (F.lit(SMOOTHING) * F.col("feature_lines")))
+    # The most frequent account is a candidate of every line.
+    votes = met.select("_features", "account_number", weight.alias("weight")).unionByName(
+        sets.select("_features", usual.alias("account_number"), F.lit(0.0).alias("weight"))
+    )
+    odds = votes.groupBy("_features", "account_number").agg(F.sum("weight").alias("weight"))
+    odds = odds.join(known, "_features", "left").join(accounts, "account_number", "left")
+    unseen = F.coalesce("n_known", F.lit(0)) * F.log1p(F.col("account_lines") / F.lit(SMOOTHING))
+    odds = odds.withColumn("odds", F.col("weight") + F.coalesce(F.log("account_lines") - unseen, F.lit(0.0)))
+    best = odds.groupBy("_features").agg(
+        _argmax_account("odds").alias("b"), F.max(F.when(F.col("account_number") == usual, F.col("odds"))).alias("usual_odds")
+    )
+    return keyed.join(best, "_features").select(
         "_row",
-        F.coalesce("suggested_account", F.lit(fallback).cast("bigint")).alias("suggested_account"),
-        F.coalesce("evidence", F.lit(0.0)).alias("evidence"),
+        (-F.col("b.neg")).alias("suggested_account"),
+        F.coalesce(F.col("b.v") - F.col("usual_odds"), F.lit(0.0)).alias("evidence"),
     )
 
 

@@ -76,6 +76,18 @@ def test_suggestions_learn_a_real_signal(spark):
     assert all(r.suggested_account == r.account_number - 900 for r in got)
 
 
+def test_suggestions_see_past_a_busy_account(spark):
+    # Made-up memos: account 10 has most lines of either word, but only account 20 has both at once.
+    memos = [(10, "supplies")] * 900 + [(10, "freight")] * 30 + [(10, "harbour")] * 30
+    memos += [(20, "freight harbour")] * 25 + [(30, "rent")] * 5
+    memos += [(910, "supplies"), (920, "freight harbour"), (930, "rent")]
+    when = dt.datetime(2024, 2, 2)
+    rows = [(i, 1, "2024-02-01", acct, Decimal("5.00"), f"1 {memo}", 1, when) for i, (acct, memo) in enumerate(memos)]
+    a = spark.createDataFrame([(10, "Stock"), (20, "Freight"), (30, "Rent")], ACCOUNTS)
+    got = audit.orphan_account_suggestion(spark.createDataFrame(rows, JOURNAL), a).collect()
+    assert {r.account_number: r.suggested_account for r in got} == {910: 10, 920: 20, 930: 30}
+
+
 def test_held_out_accuracy_not_below_majority(spark, data_root):
     folder = f"{data_root}/sf0.01"
     j = read_journal(spark, folder).where(F.col("account_number").isNotNull())
