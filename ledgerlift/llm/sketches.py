@@ -15,7 +15,7 @@ from ledgerlift.session import bounded_broadcast
 
 SHINGLE_WORDS = 5
 KEPT = 128
-# Documents handled together when each needs the one that follows it.
+# Fewest documents handled together when each needs the one that follows it.
 NEIGHBOURS = 1000
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -75,6 +75,15 @@ def as_text(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def id_range(ids: DataFrame) -> Column:
+    """Number of the range that ``doc_id`` lies in, ascending; ranges hold about equally many of ``ids``, null ids are -1."""
+    most = 4 * int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(most, ids.count() // NEIGHBOURS))
+    bounds = ids.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
+    below = F.filter(F.lit(bounds or []).cast("array<bigint>"), lambda bound: bound < F.col("doc_id"))
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(below)).cast("long")
+
+
 def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
     """``docs`` with ``next_<name>`` of the document that follows in descending ``doc_id``; the first follows the last.
 
@@ -83,9 +92,7 @@ def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
     last; equal ids follow their text.
     """
     ids = docs.select("doc_id")
-    n, low, high = ids.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, -(-(((high or 0) - (low or 0)) + 1) * NEIGHBOURS // max(n, 1)))
-    group = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    group = id_range(ids)
     # One row per range of ids.
     ranges = ids.groupBy(group.alias("_range")).agg(F.max("doc_id").alias("_first"))
     order = Window.orderBy("_range")

@@ -213,6 +213,15 @@ def test_next_document_wraps_around(spark):
     assert got == {i * 7: f"t{(i - 1) % 3000}" for i in range(3000)}
 
 
+def test_a_far_id_leaves_ranges_even(spark):
+    ids = spark.range(8000).select(F.when(F.col("id") == 0, 1 << 50).otherwise(F.col("id")).alias("doc_id"))
+    sizes = [r["count"] for r in ids.groupBy(sketches.id_range(ids).alias("r")).count().collect()]
+    assert max(sizes) < 2 * sketches.NEIGHBOURS
+    docs = ids.withColumn("text", F.col("doc_id").cast("string"))
+    got = {r.doc_id: r.next_text for r in sketches.with_next(docs, ["text"]).collect()}
+    assert got == {i: str(i - 1) for i in range(2, 8000)} | {1: str(1 << 50), 1 << 50: "7999"}
+
+
 def test_chat_keeps_the_longest_snapshot(spark):
     # Made-up conversations: 1 is a beginning of 2, 3 equals 2, 4 differs in its last turn.
     turns = {1: ["hi", "yes?"], 2: ["hi", "yes?", "bye"], 3: ["hi", "yes?", "bye"], 4: ["hi", "no"], 5: [None]}
