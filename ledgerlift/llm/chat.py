@@ -46,24 +46,34 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
 def collapse_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation that no longer one begins with: ``conv_id``, ``n_turns``, ``n_logged``, ``text``.
 
-    ``n_logged`` counts equal logged copies. Turns with a null ``conv_id``
-    form one conversation. Other columns are not carried. An empty table
-    gives no rows.
+    ``n_logged`` counts equal logged copies. Each turn with a null ``conv_id``
+    is a conversation of its own. Other columns are not carried. An empty
+    table gives no rows.
     """
-    prefixes = turn_prefixes(turns)
+    prefixes = turn_prefixes(turns.where("conv_id IS NOT NULL"))
     last = Window.partitionBy("conv_id")
     prefixes = prefixes.withColumn("n_turns", F.max("place").over(last))
-    whole = prefixes.where("place = n_turns").groupBy("n_turns", *PREFIX).agg(
-        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_logged")
+    ended = prefixes.where("place = n_turns").select("n_turns", *PREFIX, "conv_id", F.lit(None).cast("string").alias("alone"))
+    role, text, place = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")), F.lit(1).cast("long")
+    alone = turns.where("conv_id IS NULL").select(
+        place.alias("n_turns"),
+        F.xxhash64(place, role, text).alias(PREFIX[0]),
+        F.xxhash64(text, role, place).alias(PREFIX[1]),
+        "conv_id",
+        render_turn(role, text).alias("alone"),
+    )
+    whole = ended.unionByName(alone).groupBy("n_turns", *PREFIX).agg(
+        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_logged"), F.max("alone").alias("alone")
     )
     shorter = prefixes.where("place < n_turns").select(F.col("place").alias("n_turns"), *PREFIX).distinct()
-    kept = whole.join(shorter, ["n_turns", *PREFIX], "left_anti").select(F.col("conv_id").alias("_kept"), "n_turns", "n_logged")
+    kept = whole.join(shorter, ["n_turns", *PREFIX], "left_anti").select(F.col("conv_id").alias("_kept"), "n_turns", "n_logged", "alone")
 
     said = prefixes.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("place", render_turn(F.col("role"), F.col("text")).alias("said")))).alias("turns")
     )
-    rows = said.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept")))
-    return rows.select("conv_id", "n_turns", "n_logged", F.array_join("turns.said", "").alias("text"))
+    rows = said.join(kept, F.col("conv_id") == F.col("_kept"))
+    named = rows.select("conv_id", "n_turns", "n_logged", F.array_join("turns.said", "").alias("text"))
+    return named.unionByName(kept.where("_kept IS NULL").select(F.col("_kept").alias("conv_id"), "n_turns", "n_logged", F.col("alone").alias("text")))
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:

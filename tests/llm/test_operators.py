@@ -231,6 +231,16 @@ def test_chat_keeps_the_longest_snapshot(spark):
     assert got[4].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
 
 
+def test_chat_turns_without_an_id_stay_apart(spark):
+    # Made-up turns: "hi" begins conversation 1, "yo" equals conversation 2, "a" comes twice.
+    rows = [(1, 0, "user", "hi"), (1, 1, "user", "bye"), (2, 0, "user", "yo")] + [(None, i, "user", t) for i, t in enumerate(["hi", "yo", "a", "b", "a"])]
+    got = chat.collapse_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    said = lambda *texts: "".join(f"<|im_start|>user\n{t}<|im_end|>\n" for t in texts)
+    assert {(r.conv_id, r.n_turns, r.n_logged, r.text) for r in got} == {
+        (1, 2, 1, said("hi", "bye")), (2, 1, 2, said("yo")), (None, 1, 2, said("a")), (None, 1, 1, said("b")),
+    }
+
+
 def test_url_rules_and_aliases(spark):
     link = '<html><link rel="canonical" href="{}"></html>'
     moved = '<meta http-equiv="refresh" content="0; url=/en/x">'
