@@ -29,10 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; texts without words all stay."""
-    groups = similar_documents(docs)
-    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, docs["doc_id"] == F.col("_extra"), "left_anti")
+    """The document with the smallest id of each group of near copies; texts without words all stay.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    keyed = Stage(spark, "near-duplicates").write(docs.withColumn("_key", F.monotonically_increasing_id()))
+    groups = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first.alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlift.llm import chat, embeddings, mixing, ngram_join, ngram_lm, packing, records, sketches, toxicity, urls
 from ledgerlift.llm.components import connected_components
 from ledgerlift.llm.tokens import default_tokenizer, encoder
@@ -111,6 +112,14 @@ def test_shingle_join_matches_brute_force(docs):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_of_similar_stays_whatever_the_ids(spark):
+    other = " ".join(WORDS[200:330])
+    rows = [(7, BASE), (3, BASE), (3, BASE), (None, NEAR), (3, other), (8, ""), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == sorted([(3, BASE), (3, other), (8, ""), (8, "")])
+
+
 def test_signature_tree_misses_no_link():
     rng = np.random.default_rng(2)
     bases = [rng.integers(0, 1 << 62, 200).astype(np.uint64) for _ in range(6)]
