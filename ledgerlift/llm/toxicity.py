@@ -48,7 +48,7 @@ def subwords(word: str) -> list[int]:
     """Buckets of a raw word's parts and of their n-grams in UTF-8, with marks for the ends."""
     grams: list[int] = []
     for part in PARTS.findall(word.lower()):
-        marked = b"<%s>" % part[:64].encode("utf-8", "replace")
+        marked = b"<%s>" % part.encode("utf-8", "replace")
         grams.append(zlib.crc32(marked) % BUCKETS)
         for n in GRAMS:
             if n < len(marked):

@@ -288,6 +288,11 @@ def test_toxicity_catches_unseen_forms():
     assert toxicity.train([], np.zeros(0)).score("anything") < 0.5
 
 
+def test_subwords_cover_a_long_run_of_letters():
+    start = "x" * 100
+    assert set(toxicity.subwords(start + "grumbled")) > set(toxicity.subwords("grumbled")[-4:])
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
