@@ -13,4 +13,7 @@ a folder of tables; nothing else in the library imports this sub-package.
 * ``sketches``    bottom-k fingerprints of documents
 * ``chat``        logged conversations collapsed and rendered
 * ``records``     token ids in checksummed binary record files
+* ``whitening``   strongest components of embeddings, scaled to unit deviation
+* ``word_table``  texts encoded and decoded through a table of distinct words
+* ``phrases``     collocations mined from a graph of overlapping phrases
 """
