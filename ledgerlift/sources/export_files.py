@@ -192,7 +192,7 @@ def _records(lines: DataFrame) -> DataFrame:
 def _field(name: str, padded: bool = False):
     """A field by header name; null tokens read as NULL, ``padded`` ones too for fields that are not text."""
     pos = F.array_position(F.col("names"), name)
-    raw = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    raw = F.get("fields", (pos - 1).cast("int"))
     return F.when((F.trim(raw) if padded else raw).isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
 
 
