@@ -34,7 +34,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 # Words taken together before their counts leave a task.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 # Bits for each frequent pair, and the most bits of the bitmap (32 MB).
 PAIR_BITS = 16
 MOST_BITS = 1 << 28
