@@ -37,6 +37,7 @@ PLACED_WORDS = 500_000
 ENCODED_AT_ONCE = 20_000
 # Tasks that split texts, for each task that encodes words.
 SPLITS_PER_BUCKET = 2
+ZSTD = pa.Codec("zstd", 9)
 
 
 def default_tokenizer() -> str:
@@ -55,20 +56,30 @@ def plain_tokenizer(path: str) -> Tokenizer:
 
 def squeeze(data: bytes) -> bytes:
     """Compressed bytes that know their own length."""
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + ZSTD.compress(data, asbytes=True)
 
 
 def expand(data: bytes) -> bytes:
-    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, compressed with their lowest bytes first, then the next ones, and so on."""
-    return squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+def pack(numbers: np.ndarray) -> list[bytes]:
+    """Numbers from 0 up in compressed parts of seven bits; a part holds only numbers that go on in it."""
+    parts, longer = [], True
+    while longer:
+        goes_on = numbers > 127
+        parts.append(squeeze((numbers & 127 | goes_on << 7).astype(np.uint8).tobytes()))
+        numbers, longer = numbers[goes_on] >> 7, goes_on.any()
+    return parts
 
 
-def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(expand(data), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+def unpack(parts: list[bytes]) -> np.ndarray:
+    numbers = np.zeros(0, np.int64)
+    for part in reversed(parts):
+        bits = np.frombuffer(expand(part), np.uint8).astype(np.int64)
+        higher, numbers = numbers, bits & 127
+        numbers[bits > 127] |= higher << 7
+    return numbers
 
 
 class _Seen(dict):
@@ -92,7 +103,7 @@ def _block(doc_ids: list, places: list[np.ndarray], seen: _Seen, buckets: int) -
     dealt = np.array([zlib.crc32(words[i]) % buckets for i in order], np.int64)
     for bucket in np.unique(dealt).tolist():
         members = np.flatnonzero(dealt == bucket)
-        yield name, bucket, None, None, pack(members), squeeze(b"\n".join([words[order[i]] for i in members.tolist()]))
+        yield name, bucket, None, None, pack(np.diff(members, prepend=0)), squeeze(b"\n".join([words[order[i]] for i in members.tolist()]))
 
 
 def _split(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple]:
@@ -123,22 +134,22 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
             coded = tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
             known.update(zip(part, (np.array(c.ids, "<u4").tobytes() for c in coded)))
         ids = [known[word] for word in words]
-        row = block, numbers, pack(np.array([len(i) // 4 for i in ids])), pack(np.frombuffer(b"".join(ids), "<u4"))
+        row = block, numbers, pack(np.array([len(i) // 4 for i in ids])), squeeze(b"".join(ids))
         yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["block", "numbers", "sizes", "ids"])
 
 
 def _place(texts: pa.Table, words: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Ids of each text of one block, its words' ids put where they stand."""
     row = texts.slice(0, 1).to_pylist()[0]
-    per_text, numbers = unpack(row["sizes"]).astype(np.int64), unpack(row["numbers"])
-    answers = [[unpack(w[c]) for c in ("numbers", "sizes", "ids")] for w in words.to_pylist()]
+    per_text, numbers = unpack(row["sizes"]), unpack(row["numbers"])
+    answers = [(np.cumsum(unpack(w["numbers"])), unpack(w["sizes"]), np.frombuffer(expand(w["ids"]), "<i4")) for w in words.to_pylist()]
     most = sum(len(a[0]) for a in answers)
     sizes, starts, before = np.zeros(most, np.int64), np.zeros(most, np.int64), 0
     for members, counts, ids in answers:
         sizes[members] = counts
         starts[members] = before + np.cumsum(counts) - counts
         before += len(ids)
-    pool = np.concatenate([a[2] for a in answers]).astype(np.int32) if answers else np.zeros(0, np.int32)
+    pool = np.concatenate([a[2] for a in answers]) if answers else np.zeros(0, np.int32)
     ends, doc_ids = np.cumsum(per_text), texts["doc_ids"].chunk(0).flatten()
     first = 0
     while first < len(per_text):
@@ -163,7 +174,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     buckets = texts.rdd.getNumPartitions() // SPLITS_PER_BUCKET + 1
     doc_id = docs.schema["doc_id"].dataType
-    fields = [("block", StringType()), ("bucket", IntegerType()), ("doc_ids", ArrayType(doc_id)), ("sizes", BinaryType()), ("numbers", BinaryType()), ("words", BinaryType())]
+    fields = [("block", StringType()), ("bucket", IntegerType()), ("doc_ids", ArrayType(doc_id)), ("sizes", ArrayType(BinaryType())), ("numbers", ArrayType(BinaryType())), ("words", BinaryType())]
     schema = StructType([StructField(*field) for field in fields])
 
     types = to_arrow_schema(schema)
@@ -174,7 +185,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     blocks = Stage(docs.sparkSession, "word-table").write(texts.mapInArrow(split, schema))
     asked = blocks.where("bucket IS NOT NULL").select("block", "bucket", "numbers", "words")
     asked = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    answers = asked.mapInArrow(lambda batches: _encode(batches, path), "block string, numbers binary, sizes binary, ids binary")
+    answers = asked.mapInArrow(lambda batches: _encode(batches, path), "block string, numbers array<binary>, sizes array<binary>, ids binary")
     split_texts = blocks.where("bucket IS NULL").select("block", "doc_ids", "sizes", "numbers")
 
     def place(texts: pa.Table, words: pa.Table) -> pa.Table:
