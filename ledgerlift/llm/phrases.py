@@ -145,7 +145,8 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lo
     stage = Stage(spark, "phrases")
     texts = docs.select(F.coalesce("text", F.lit("")), F.coalesce(F.col("lang").cast("string"), F.lit("und")))
 
-    counted = texts.mapInArrow(_count_words, "lang string, word string, pair long, n long")
+    # Each block's counts are combined already, so they are dealt by key before Spark adds them up.
+    counted = texts.mapInArrow(_count_words, "lang string, word string, pair long, n long").repartition("lang", "word", "pair")
     counted = stage.write(counted.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n")))
     frequent = counted.where(F.col("n") >= min_count)
     bits = spark.sparkContext.broadcast(_bitmap(frequent.where("pair IS NOT NULL")))
