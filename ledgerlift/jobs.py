@@ -34,6 +34,7 @@ from ledgerlift.plans import migration, report
 from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
 from ledgerlift.session import join_path, new_work_dir
 from ledgerlift.sources import csv_io, export_files, partitioned, tables
+from ledgerlift.sources import csv_scan as csv_scan_source
 from ledgerlift.sources.ledger import read_account_tree, read_accounts, read_corrections, read_csv_lines, read_journal
 
 
@@ -419,6 +420,11 @@ def journal_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return export_files.store_export_files(read_csv_lines(spark, folder), join_path(out, "journal"), join_path(out, "quarantine"))
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw export file and header column: its inferred type, filled fields and nulls."""
+    return csv_scan_source.infer_columns(read_csv_lines(spark, folder))
+
+
 def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: header, physical lines, records, accepted and rejected."""
     return export_files.file_summary(read_csv_lines(spark, folder))

@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from ledgerlift.functions.dates import coerce_timestamp
 from ledgerlift.schema import require_columns
+from ledgerlift.sources.csv_scan import read_large_csv
 
 # Fields that stand for a missing value in delivered files.
 NULL_TOKENS = ("", "NA", "null")
@@ -81,8 +82,14 @@ def _has_content(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv_text(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Scan CSV files with a header, every column as text."""
-    df = spark.read.options(**READ_OPTIONS).csv(path)
+    """Scan CSV files with a header, every column as text.
+
+    Spark's own reader takes one task for each file with quoted line breaks,
+    so files larger than one task's share are read in byte ranges instead.
+    """
+    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    df = read_large_csv(spark, path) if (largest or 0) > share else spark.read.options(**READ_OPTIONS).csv(path)
     for token in null_tokens:
         df = df.select(*[F.when(F.col(c) == token, None).otherwise(F.col(c)).alias(c) for c in df.columns])
     return df

@@ -94,27 +94,29 @@ def _end(first: int) -> Column:
 
 
 def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Lines with BOM (first line) and trailing carriage return removed, and record bookkeeping.
+    """Lines with BOM (first line) and trailing carriage return removed, with the records they belong to."""
+    chunk = F.floor((F.col("line_number") - 1) / F.lit(chunk_lines))
+    text = _clean_text(F.col("line_number"), F.col("line_text"))
+    return with_record_starts(csv_lines.select("file_name", "line_number", text.alias("text"), chunk.alias("chunk")))
+
+
+def with_record_starts(lines: DataFrame) -> DataFrame:
+    """Lines of chunked files with the record that each belongs to.
 
-    Adds ``text``, ``open_before`` (the line begins inside a quoted field),
+    ``lines`` holds ``file_name``, ``chunk`` (rising along the file),
+    ``line_number`` (rising within the chunk) and ``text``. Adds ``open_before`` (the line begins inside a quoted field),
     ``blank``, ``record_start`` (first physical line of the line's record) and
     ``open_start`` (first line of the record in whose quotes the file ends, if
     it does).
 
     The running aggregates (open quotes, last record start) are computed per
-    chunk of ``chunk_lines`` lines, under both possible states at the chunk's
+    chunk, under both possible states at the chunk's
     start, over one sort. A small per-chunk table then finds each chunk's real
     incoming state from the chunks before it, and one join picks the matching
     values. No task ever holds more than one chunk, however large a file is.
     """
-    text = _clean_text(F.col("line_number"), F.col("line_text"))
     ends = lambda before: F.concat(F.lit(before), F.coalesce("text", F.lit(""))).rlike(LEFT_OPEN).cast("int")
-    lines = csv_lines.select(
-        "file_name",
-        "line_number",
-        text.alias("text"),
-        F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).alias("chunk"),
-    ).withColumns({"end0": ends(","), "end1": ends(',"')})
+    lines = lines.withColumns({"end0": ends(","), "end1": ends(',"')})
     lines = _with_open_before(lines, ["file_name", "chunk"], "line_number")
     upto = Window.partitionBy("file_name", "chunk").orderBy("line_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = F.coalesce(F.trim("text") != "", F.lit(False))
@@ -136,8 +138,8 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
         "file_name",
         "chunk",
         F.col("open0").alias("carried"),
-        F.max("last").over(earlier).alias("start_carried"),
-        F.when(F.max_by(_end(0), "chunk").over(whole) == 1, F.max("last").over(whole)).alias("open_start"),
+        F.last("last", ignorenulls=True).over(earlier).alias("start_carried"),
+        F.when(F.max_by(_end(0), "chunk").over(whole) == 1, F.max_by("last", F.when(F.col("last").isNotNull(), F.col("chunk"))).over(whole)).alias("open_start"),
     )
     lines = lines.join(chunks, ["file_name", "chunk"])
 
@@ -145,6 +147,7 @@ def physical_lines(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     open_before = of_chunk("open") == 1
     return lines.select(
         "file_name",
+        "chunk",
         "line_number",
         "text",
         open_before.alias("open_before"),
@@ -159,32 +162,37 @@ def _clean_text(line_number, line_text):
     return F.when(line_number == 1, F.regexp_replace(text, r"^\x{FEFF}", "")).otherwise(text)
 
 
-def _headers(csv_lines: DataFrame) -> DataFrame:
-    """Each file's header (its first line), read straight from the raw lines."""
-    first = csv_lines.where(F.col("line_number") == 1).select(
+def header_lines(csv_lines: DataFrame) -> DataFrame:
+    """Each file's first line, read straight from the raw lines."""
+    return csv_lines.where(F.col("line_number") == 1).select(
         "file_name", _clean_text(F.col("line_number"), F.col("line_text")).alias("text")
     )
-    heads = with_fields(first, "text", "names")
+
+
+def _headers(csv_lines: DataFrame) -> DataFrame:
+    """Each file's header with its column names."""
+    heads = with_fields(header_lines(csv_lines), "text", "names")
     return heads.select("file_name", F.col("text").alias("header"), F.transform("names", lambda n: F.trim(n)).alias("names"))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """One row per record with its text, however long it is.
+def records_of(lines: DataFrame, open_text: Column | None = None) -> DataFrame:
+    """One row per record with its text, however long it is; ``lines`` as ``with_record_starts`` gives them.
 
-    An unterminated quote makes the rest of its file one record. Such a record
-    is rejected, and its text is not gathered.
+    An unterminated quote makes the rest of its file one record. Its text is
+    gathered only when ``open_text`` says what each of its lines adds.
     """
-    body = lines.where((F.col("record_start") > 1) & ~F.col("blank"))
+    body = lines.where(F.col("record_start").isNotNull() & ~F.col("blank"))
     unterminated = F.coalesce(F.col("record_start") == F.col("open_start"), F.lit(False))
+    text = F.col("text") if open_text is None else F.when(unterminated, open_text).otherwise(F.col("text"))
+    gathered = ~unterminated | F.lit(open_text is not None)
     grouped = body.groupBy("file_name", "record_start").agg(
-        F.sort_array(F.collect_list(F.when(~unterminated, F.struct("line_number", "text")))).alias("parts"),
+        F.sort_array(F.collect_list(F.when(gathered, F.struct("chunk", "line_number", text.alias("text"))))).alias("parts"),
         F.max(unterminated).alias("unterminated"),
     )
-    text = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
     return grouped.select(
         "file_name",
         F.col("record_start").alias("line_number"),
-        F.when(~F.col("unterminated"), text).alias("record_text"),
+        F.when(F.size("parts") > 0, F.array_join(F.transform("parts", lambda p: p["text"]), "\n")).alias("record_text"),
         "unterminated",
     )
 
@@ -200,7 +208,7 @@ def parse_records(csv_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
     """Every data record with its typed values, ``accepted`` flag and rejection ``reason``."""
     lines = physical_lines(csv_lines, chunk_lines)
     headers = bounded_broadcast(_headers(csv_lines))
-    records = with_fields(_records(lines), "record_text", "fields")
+    records = with_fields(records_of(lines.where("record_start > 1")), "record_text", "fields")
     joined = records.join(headers, "file_name", "left")
     tid, acct, amt = (_field(c, padded=True) for c in ("transaction_id", "account_number", "amount"))
     amount_text = F.trim(amt)

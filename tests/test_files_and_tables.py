@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlift import jobs
 from ledgerlift.operators.journal import transform_journal
 from ledgerlift.schema import JOURNAL, TRANSFORMED
 from ledgerlift.session import rename_path
@@ -157,6 +158,31 @@ def test_export_files_against_brute_force(spark, data_root, folder, chunk):
     assert sum(r.rejected for r in summary) == len(want_bad)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_job_stores_accepted_rows_and_quarantine(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    rows = duckdb.connect().execute(f"SELECT * FROM read_parquet('{path}/journal_csv_lines.parquet')").fetchall()
+    want_ok, want_bad = _brute_force_load(rows)
+    loaded = jobs.journal_csv_load(spark, path)
+    assert _multiset(loaded) == Counter(want_ok)
+    stored = loaded.inputFiles()[0].rsplit("/", 2)[0]
+    rejected = spark.read.parquet(f"{stored}/quarantine")
+    assert _multiset(rejected.select("file_name", "line_number")) == Counter(want_bad)
+    assert rejected.where("reason IS NULL").count() == 0
+
+
+def test_rows_are_appended_by_position(spark, scratch):
+    """Columns of an appended frame go by place, whatever their names."""
+    stored = spark.createDataFrame([(1, "a", "b")], "batch_id bigint, first string, second string")
+    swapped = spark.createDataFrame([(2, "c", "d")], "batch_id bigint, second string, first string")
+    tables.load_table(spark, stored, scratch, "by_place")
+    tables.insert_rows(spark, swapped, "by_place")
+    assert _multiset(spark.table("by_place")) == Counter([(1, "a", "b"), (2, "c", "d")])
+    for rows in (stored, swapped):
+        tables.append_batches(spark, rows, scratch, "batches", columns=stored.columns)
+    assert _multiset(tables.read_batches(spark, scratch, "batches", stored.schema)) == Counter([(1, "a", "b"), (2, "c", "d")])
+
+
 def test_strict_load_fails_on_rejects(spark):
     # Made-up export file with one bad amount.
     lines = spark.createDataFrame(
