@@ -127,7 +127,9 @@ def _gated_report(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     j, a = _inputs(spark, folder)
     path = join_path(new_work_dir(spark, "quality"), "report.txt")
     transformed = materialize(journal.transform_journal(j, a), "transformed")
-    return migration.report_if_passed(spark, transformed, j, balances.balance_validation(j), path), path
+    unbalanced = materialize(balances.unbalanced_transactions(j), "unbalanced")
+    listing = materialize(balances.first_listed(unbalanced, 10), "validation")
+    return migration.report_if_passed(spark, transformed, unbalanced, listing, path), path
 
 
 def invalid_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerlift.operators.balances import unbalanced_transactions
 from ledgerlift.operators.corrections import merge_corrections
 from ledgerlift.operators.dedup import journal_resent_dedup
 from ledgerlift.operators.journal import FISCAL_YEAR
-from ledgerlift.operators.membership import KEY, flag_ids, id_set, materialize
+from ledgerlift.operators.membership import flag_ids, id_set, keep_ids, materialize
 from ledgerlift.session import bounded_broadcast
 
 
@@ -51,13 +51,14 @@ def unbalanced_triage(journal: DataFrame, corrections: DataFrame) -> DataFrame:
     difference = (F.col("total_debits") - F.col("total_credits")).cast(TOTAL).alias("difference")
     unbalanced = unbalanced_transactions(journal).where("transaction_id IS NOT NULL").select("transaction_id", difference)
     ids = id_set(unbalanced, "transaction_id", ["difference"])
-    lines = materialize(journal.join(ids, F.col("transaction_id") == F.col(KEY), "left_semi"), "unbalanced-lines")
-    fixes = corrections.join(ids, F.col("transaction_id") == F.col(KEY), "left_semi")
+    lines = materialize(keep_ids(journal, ids, "transaction_id", null_safe=False, prepared=True), "unbalanced-lines")
+    fixes = keep_ids(corrections, ids, "transaction_id", null_safe=False, prepared=True)
 
     def left_over(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("transaction_id").agg(total("amount").alias(name))
 
-    repairs = lines.join(ids, F.col("transaction_id") == F.col(KEY)).groupBy("transaction_id", "difference").agg(
+    sized = keep_ids(lines, ids, "transaction_id", null_safe=False, carry=["difference"], prepared=True)
+    repairs = sized.groupBy("transaction_id", "difference").agg(
         F.count_if(F.col("amount") == F.col("difference")).alias("removable_lines"),
         F.count_if(F.col("amount") * 2 == F.col("difference")).alias("reversed_lines"),
     )

@@ -27,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
-from ledgerlift.operators.balances import account_summary, balance_validation
+from ledgerlift.operators.balances import account_summary, first_listed, unbalanced_transactions
 from ledgerlift.operators.journal import FISCAL_YEAR, transform_journal
 from ledgerlift.operators.membership import id_set, materialize
 from ledgerlift.operators.quality import (
@@ -35,7 +35,6 @@ from ledgerlift.operators.quality import (
     clean_lines,
     QualityGateError,
     enforce_gate,
-    exclusion_ids,
     quality_metrics,
 )
 from ledgerlift.plans.report import write_report
@@ -115,7 +114,9 @@ def run_migration(
     publish(spark, lambda p: write_csv(transformed, p), join_path(out_dir, OUTPUTS["transformed"]))
     step("transformed")
 
-    validation = materialize(balance_validation(stored_journal, validation_limit), "validation")
+    # One computation serves the listing, the exclusion of unbalanced lines and the report.
+    unbalanced = materialize(unbalanced_transactions(stored_journal), "unbalanced")
+    validation = materialize(first_listed(unbalanced, validation_limit), "validation")
     publish(spark, lambda p: write_csv(validation, p), join_path(out_dir, OUTPUTS["validation"]))
     step("validation")
 
@@ -124,7 +125,7 @@ def run_migration(
     step("summary")
 
     report_path = join_path(out_dir, OUTPUTS["report"])
-    metrics = report_if_passed(spark, transformed, stored_journal, validation, report_path, threshold_pct, exclusion_limit)
+    metrics = report_if_passed(spark, transformed, unbalanced, validation, report_path, threshold_pct, exclusion_limit)
     step("report")
     return metrics
 
@@ -147,7 +148,7 @@ def migrate_csv_files(
 def report_if_passed(
     spark: SparkSession,
     transformed: DataFrame,
-    journal: DataFrame,
+    unbalanced: DataFrame,
     validation: DataFrame,
     path: str,
     threshold_pct: float = THRESHOLD_PCT,
@@ -155,10 +156,13 @@ def report_if_passed(
 ) -> DataFrame:
     """Measure the transformed lines and write the text report at ``path``; returns the one-row metrics frame.
 
-    Raises ``QualityGateError`` when the gate fails, leaving ``path`` as it
+    Lines of ``unbalanced`` transactions, or of the first ``exclusion_limit``
+    of them, don't count as clean. ``validation`` is the listing that the
+    report shows. Raises ``QualityGateError`` when the gate fails, leaving ``path`` as it
     was. An empty journal gives no row and no report.
     """
-    excluded = id_set(exclusion_ids(journal, exclusion_limit), "transaction_id")
+    left_out = unbalanced if exclusion_limit is None else first_listed(unbalanced, exclusion_limit)
+    excluded = id_set(left_out, "transaction_id")
     rows = quality_metrics(transformed, excluded, threshold_pct, prepared=True).collect()
     if rows:
         enforce_gate(rows[0], threshold_pct)

@@ -16,7 +16,6 @@ PAIRS = {
     "unbalanced_transactions": balances.UNBALANCED_TRANSACTIONS_SQL,
     "balance_validation": balances.BALANCE_VALIDATION_SQL,
     "largest_unbalanced_transactions": balances.LARGEST_UNBALANCED_TRANSACTIONS_SQL,
-    "balanced_transactions": balances.BALANCED_TRANSACTIONS_SQL,
     "unbalanced_line_detail": balances.UNBALANCED_LINE_DETAIL_SQL,
     "transaction_shape": balances.TRANSACTION_SHAPE_SQL,
     "single_sided_transactions": balances.SINGLE_SIDED_TRANSACTIONS_SQL,
