@@ -31,6 +31,7 @@ from ledgerlift.operators import (
 )
 from ledgerlift.operators.membership import materialize
 from ledgerlift.plans import migration, report
+from ledgerlift.plans import sql_workflow as sql_workflow_plan
 from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
 from ledgerlift.session import join_path, new_work_dir
 from ledgerlift.sources import csv_io, export_files, partitioned, tables
@@ -385,6 +386,13 @@ def sql_query(spark: SparkSession, folder: str) -> DataFrame:
     return tables.sql_query(spark, ACCOUNT_VOLUME_QUERY)
 
 
+def sql_workflow(spark: SparkSession, folder: str) -> DataFrame:
+    """The migration's three outputs by SQL texts that call the ledger's rules; returns the account summary."""
+    j, a = _inputs(spark, folder)
+    base = new_work_dir(spark, "sql-workflow")
+    return sql_workflow_plan.run_queries(spark, j, a, join_path(base, "out"), join_path(base, "warehouse"))
+
+
 def sql_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger tables, then create and fill a table of lines dated 2024 with a SQL statement."""
     j, a = _inputs(spark, folder)
@@ -510,6 +518,12 @@ def opening_journal(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(hierarchy.opening_entry(j, a, read_account_tree(spark, folder)), "opening-journal")
 
 
+def open_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsettled postings per account and date at the end of 2024, with their age."""
+    j, a = _inputs(spark, folder)
+    return hierarchy.open_items(j, a, read_account_tree(spark, folder))
+
+
 def migration_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per account: how the journal's total becomes the migrated balance."""
     j, a = _inputs(spark, folder)

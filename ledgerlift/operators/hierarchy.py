@@ -9,10 +9,13 @@ of a loop ends up above every other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.money import TOTAL
+from ledgerlift.functions.money import TOTAL, credit, debit, total
+from ledgerlift.operators.journal import FISCAL_YEAR, valid_postings
 from ledgerlift.operators.membership import materialize
 from ledgerlift.operators.periods import trial_balance
 
@@ -53,15 +56,19 @@ def rollup_balances(journal: DataFrame, accounts: DataFrame, tree: DataFrame) ->
     )
 
 
+def closed_accounts(tree: DataFrame) -> DataFrame:
+    """Each node of the tree with ``closed``: whether its type ends with the year, as income and expenses do."""
+    return tree.select("account_number", _type().isin(*CLOSED_TYPES).alias("closed"))
+
+
 def opening_entry(journal: DataFrame, accounts: DataFrame, tree: DataFrame) -> DataFrame:
     """Lines that open the next ledger: balances carried forward, and one line without account for the year's result.
 
     Income and expense accounts are closed into the result, which is there
     even when it is 0; other accounts with a balance of 0 have no line.
     """
-    types = tree.select("account_number", _type().isin(*CLOSED_TYPES).alias("closed"))
     balances = materialize(
-        trial_balance(journal, accounts).join(types, "account_number", "left").select(
+        trial_balance(journal, accounts).join(closed_accounts(tree), "account_number", "left").select(
             "account_number", "balance", F.coalesce("closed", F.lit(False)).alias("closed")
         ),
         "closing-balances",
@@ -69,3 +76,38 @@ def opening_entry(journal: DataFrame, accounts: DataFrame, tree: DataFrame) -> D
     carried = balances.where(~F.col("closed") & (F.col("balance") != 0)).select("account_number", F.col("balance").alias("amount"))
     result = balances.where("closed").agg(F.coalesce(F.sum("balance"), F.lit(0)).cast(TOTAL).alias("amount"))
     return carried.unionByName(result.select(F.lit(None).cast("bigint").alias("account_number"), "amount"))
+
+
+def open_items(
+    journal: DataFrame, accounts: DataFrame, tree: DataFrame, closing: dt.date = dt.date(2024, 12, 31), year: int = FISCAL_YEAR
+) -> DataFrame:
+    """What is unsettled on each account carried forward, per posting date, with its age on the closing date.
+
+    Debits and credits of an account settle each other, the oldest first, so
+    what stays open are the latest postings of its larger side.
+    ``posted_amount`` is that side's sum on the date and ``open_amount`` the
+    part still open; debits are positive, credits negative. Settled accounts
+    have no row.
+
+    Lines are first added up per account and day, so an account's running
+    total goes over a year's days at most, however many lines it has.
+    """
+    daily = valid_postings(journal, accounts, year).groupBy("account_number", "txn_date").agg(
+        total(debit("amount")).alias("debits"), total(credit("amount")).alias("credits")
+    )
+    daily = daily.join(closed_accounts(tree).where("closed"), "account_number", "left_anti")
+    account = Window.partitionBy("account_number")
+    balance = F.sum(F.col("debits") - F.col("credits")).over(account)
+    sign = F.signum(balance).cast("int")
+    side, other = (F.when(sign > 0, F.col(a)).otherwise(F.col(b)) for a, b in (("debits", "credits"), ("credits", "debits")))
+    sided = daily.select("account_number", "txn_date", sign.alias("sign"), side.alias("posted"), other.alias("settling"))
+    upto = account.orderBy("txn_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unsettled = F.sum("posted").over(upto) - F.sum("settling").over(account)
+    left = sided.where("sign <> 0").withColumn("open", F.least(F.col("posted"), unsettled)).where("open > 0")
+    return left.select(
+        "account_number",
+        "txn_date",
+        (F.col("posted") * F.col("sign")).cast(TOTAL).alias("posted_amount"),
+        (F.col("open") * F.col("sign")).cast(TOTAL).alias("open_amount"),
+        F.date_diff(F.lit(closing), "txn_date").alias("age_days"),
+    )

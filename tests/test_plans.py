@@ -7,7 +7,7 @@ import pytest
 from ledgerlift import jobs
 
 WRITING = {
-    "ledger_tables_load", "ledger_tables_load_if_absent", "journal_batch_append", "sql_query", "sql_statement",
+    "ledger_tables_load", "ledger_tables_load_if_absent", "journal_batch_append", "sql_query", "sql_statement", "sql_workflow",
     "transformed_csv_export", "journal_monthly_partition_write", "migration_run", "migration_restart",
 }
 NAMES = sorted(

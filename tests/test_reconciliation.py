@@ -94,3 +94,36 @@ def test_csv_dates_are_instants_and_text_stays(spark, scratch):
     }
     with pytest.raises(ValueError, match="posted_on"):
         read_csv_dates(spark, f"{scratch}/x.csv", ["posted_on"], schema)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_open_items_equal_oldest_first_settlement(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    running = jobs.trial_balance(spark, path).collect()
+    entry = {r.account_number: r.amount for r in jobs.opening_journal(spark, path).collect() if r.account_number is not None}
+    items = jobs.open_items(spark, path).collect()
+    opened = {}
+    for r in items:
+        opened[r.account_number] = opened.get(r.account_number, 0) + r.open_amount
+        assert 0 < r.open_amount / r.posted_amount <= 1
+        assert r.age_days == (dt.date(2024, 12, 31) - r.txn_date).days
+    assert opened == entry and len(running) > len(entry) > 0
+    # Settle each account's sides line by line in plain Python.
+    postings = {}
+    for r in journal.valid_postings(read_journal(spark, path), read_accounts(spark, path)).collect():
+        if r.account_number in entry and r.amount:
+            postings.setdefault(r.account_number, []).append((r.txn_date, r.amount))
+    want = {}
+    for number, lines in postings.items():
+        sign = 1 if entry[number] > 0 else -1
+        settling = -sum(sign * a for _, a in lines if a * sign < 0)
+        posted = {}
+        for day, amount in lines:
+            if amount * sign > 0:
+                posted[day] = posted.get(day, 0) + amount * sign
+        for day in sorted(posted):
+            paid = min(settling, posted[day])
+            settling -= paid
+            if posted[day] > paid:
+                want[number, day] = (sign * posted[day], sign * (posted[day] - paid))
+    assert {(r.account_number, r.txn_date): (r.posted_amount, r.open_amount) for r in items} == want
