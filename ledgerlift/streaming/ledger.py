@@ -26,13 +26,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerlift.functions.dates import normalize_date
 from ledgerlift.functions.money import TOTAL, credit, debit, total
 from ledgerlift.operators.balances import TOTAL_COLUMNS
-from ledgerlift.operators.corrections import apply_winners, latest_winners, winners
 from ledgerlift.operators.journal import FISCAL_YEAR, transform_journal, valid_postings
 from ledgerlift.operators.periods import late_lines, late_summary
 from ledgerlift.operators.quality import METRIC_COLUMNS, THRESHOLD_PCT
 from ledgerlift.schema import CORRECTIONS, CSV_LINES, JOURNAL, JOURNAL_COLUMNS, TRANSFORMED_COLUMNS
 from ledgerlift.session import join_path, path_exists
-from ledgerlift.sources import export_files
+from ledgerlift.sources import export_files, merged_table
 from ledgerlift.streaming.sinks import epoch_sink, latest_by_key, write_epoch
 
 
@@ -303,17 +302,19 @@ def stream_corrections_upsert(
     spark: SparkSession, landing: str, journal: DataFrame, out_dir: str,
     max_files_per_trigger: int = 1, stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Merge corrections into the stored journal copy as they land.
+    """Merge corrections into a stored copy of the journal as they land, and return the copy's rows.
 
-    Each micro-batch logs its own winning correction per line; the journal
-    is read merged with the winner over all batches (latest ``changed_at``,
-    then larger ``correction_id``), so a later batch never overrides a
-    correction that wins over it.
+    After every micro-batch the stored table holds the journal with all
+    corrections so far; a batch rewrites only the parts of the table that its
+    corrections fall into. A later batch never overrides a correction that
+    wins over it (latest ``changed_at``, then larger ``correction_id``).
     """
+    table = join_path(out_dir, "journal")
+    merged_table.create_merged_table(journal, table)
     feed = read_landing(spark, landing, CORRECTIONS, max_files_per_trigger)
-    log = join_path(out_dir, "winners_log")
-    run(feed.writeStream.foreachBatch(epoch_sink(log, winners)), _ckpt(out_dir), stop_after_batches)
-    return apply_winners(journal, latest_winners(spark.read.parquet(log).drop("epoch")))
+    merge = lambda batch, epoch_id: merged_table.merge_batch(batch, table, epoch_id)
+    run(feed.writeStream.foreachBatch(merge), _ckpt(out_dir), stop_after_batches)
+    return merged_table.read_merged_table(spark, table)
 
 
 def stream_csv_ingest(
