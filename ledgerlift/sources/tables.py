@@ -33,6 +33,8 @@ def table_location(warehouse: str, name: str) -> str:
 
 
 VERSION_PREFIX = "version-"
+# Ends the name of a bucketed version, before the number of buckets and their column.
+BUCKETS = ".buckets-"
 
 
 def current_version(spark: SparkSession, warehouse: str, name: str) -> str | None:
@@ -59,37 +61,83 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def register(spark: SparkSession, warehouse: str, name: str) -> None:
     """Register the newest completed version under ``name`` in the session catalog."""
     drop_table(spark, name)
-    location = current_version(spark, warehouse, name).replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {_ident(name)} USING parquet LOCATION '{location}'")
-
-
-def load_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    location = current_version(spark, warehouse, name)
+    columns = buckets = ""
+    if BUCKETS in location:
+        count, column = location.rsplit(BUCKETS, 1)[1].split("-", 1)
+        fields = spark.read.parquet(location).schema.fields
+        columns = "(" + ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in fields) + ")"
+        buckets = f"CLUSTERED BY ({_ident(column)}) INTO {count} BUCKETS"
+    path = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {_ident(name)} {columns} USING parquet {buckets} LOCATION '{path}'")
+
+
+def load_table(
+    spark: SparkSession, df: DataFrame, warehouse: str, name: str, bucket_by: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Replace the stored table with ``df`` (columns and types as given) and return it read back.
 
     The catalog entry is dropped first; the rows go to a new version folder,
     which becomes current only once its write has committed.
+
+    With ``bucket_by`` rows are shuffled once, now, into ``buckets`` (by
+    default one for each shuffle partition) by that column. Totals per value
+    of it then need no shuffle, as often as they are computed.
     """
     drop_table(spark, name)
     version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(join_path(table_location(warehouse, name), version))
+    path = join_path(table_location(warehouse, name), version)
+    if bucket_by is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = df.repartition(count, bucket_by).write.bucketBy(count, bucket_by).format("parquet")
+        dealt.option("path", f"{path}{BUCKETS}{count}-{bucket_by}").saveAsTable(_ident(name))
     register(spark, warehouse, name)
     return spark.table(name)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Tells whether two tables hold the same rows, repeated ones included, in whatever order."""
+    columns = [F.col(_ident(c)) for c in df.columns]
+    row = [*columns, *[c.isNull() for c in columns]]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)")) for seed in (1, 2)]
+    return "-".join(map(str, df.agg(F.count(F.lit(1)), *sums).first()))
+
+
+def source_changed(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> bool:
+    """Whether ``df`` holds other rows than the stored table.
+
+    The stored version's fingerprint is kept beside it, so it is computed once.
+    """
+    version = current_version(spark, warehouse, name)
+    base, folder = version.rsplit("/", 1)
+    kept = [join_path(base, d) for d in list_dirs(spark, base) if d.startswith(f"fingerprint-{folder}")]
+    kept = [path for path in kept if path_exists(spark, join_path(path, SUCCESS))]
+    if not kept:
+        kept = [join_path(base, f"fingerprint-{folder}-{uuid.uuid4().hex[:8]}")]
+        stored = fingerprint(spark.read.parquet(version))
+        spark.createDataFrame([(stored,)], "value string").coalesce(1).write.text(kept[0])
+    return spark.read.text(kept[0]).first().value != fingerprint(df)
+
+
 def load_if_absent(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     warehouse: str,
     replace: bool = False,
+    reload_changed: bool = False,
 ) -> dict[str, bool]:
     """Load each table only when no completed copy is stored; returns which were loaded.
 
-    Each table is checked on its own. A present table is left untouched even
-    when its source changed, and is (re)registered in the catalog.
+    Each table is checked on its own. A present table is left untouched, and
+    is (re)registered in the catalog, even when its source changed, unless
+    ``reload_changed`` asks to compare their rows.
     """
     loaded = {}
     for name, df in tables.items():
-        if replace or not is_complete(spark, warehouse, name):
+        stored = is_complete(spark, warehouse, name)
+        if replace or not stored or (reload_changed and source_changed(spark, df, warehouse, name)):
             load_table(spark, df, warehouse, name)
             loaded[name] = True
         else:

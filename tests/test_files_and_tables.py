@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift import jobs
+from ledgerlift.operators import balances
 from ledgerlift.operators.journal import transform_journal
 from ledgerlift.schema import JOURNAL, TRANSFORMED
 from ledgerlift.session import rename_path
@@ -37,6 +38,31 @@ def test_load_replaces_and_load_if_absent_keeps(spark, scratch):
     assert tables.read_stored(spark, scratch, "journal_entries").count() == 3
 
 
+def test_changed_source_is_reloaded_on_request(spark, scratch):
+    rows = [(1, "a", None), (2, None, "b"), (2, None, "b")]
+    table = lambda rows: {"compared": spark.createDataFrame(rows, "n int, x string, y string")}
+    load = lambda rows: tables.load_if_absent(spark, table(rows), scratch, reload_changed=True)["compared"]
+    assert load(rows) and not load(rows) and not load(rows[::-1])
+    # A value in the other column, a repeated row less, and the first rows again.
+    for changed in ([(1, None, "a"), *rows[1:]], rows[:2], rows):
+        assert load(changed) and not load(changed)
+        assert _multiset(spark.table("compared")) == Counter(changed)
+
+
+def test_totals_over_a_bucketed_journal_need_no_shuffle(spark, scratch, data_root):
+    journal = read_journal(spark, f"{data_root}/sf0.001")
+    tables.load_table(spark, journal, scratch, "bucketed_journal", bucket_by="transaction_id", buckets=6)
+    tables.load_if_absent(spark, {"bucketed_journal": journal}, scratch)
+    stored = spark.table("bucketed_journal")
+    for job in (balances.transaction_totals, balances.unbalanced_transactions):
+        assert "Exchange" not in job(stored)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in job(journal)._jdf.queryExecution().executedPlan().toString()
+        assert _multiset(job(stored)) == _multiset(job(journal))
+    settled = balances.balanced_transactions(transform_journal(stored, read_accounts(spark, f"{data_root}/sf0.001")))
+    assert "hashpartitioning" not in settled._jdf.queryExecution().executedPlan().toString()
+    assert _multiset(tables.read_stored(spark, scratch, "bucketed_journal")) == _multiset(journal)
+
+
 def test_interrupted_load_counts_as_absent(spark, scratch):
     import os
 
