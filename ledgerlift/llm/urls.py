@@ -37,9 +37,29 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from ``/`` on with its ``.`` and ``..`` segments followed."""
+    segments = F.split(F.substr(path, F.lit(2)), "/")
+    one_less = lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
+    step = lambda names, name: F.when(name == ".", names).when(name == "..", one_less(names)).otherwise(F.concat(names, F.array(name)))
+    followed = F.aggregate(segments, F.array().cast("array<string>"), step)
+    ending = F.when(path.rlike(r"/\.\.?\z"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), F.concat(F.lit("/"), F.array_join(F.concat(followed, ending), "/"))).otherwise(path)
+
+
 def _address(url: Column) -> Column:
-    """The URL without its fragment, which never reaches a server."""
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """One spelling for all URLs that ask a server for the same thing.
+
+    Scheme and host are in small letters, the scheme's own port and the
+    fragment are left out, an empty path is ``/`` and dots in it are followed.
+    Text without ``://`` stays as it is.
+    """
+    scheme = F.translate(F.regexp_extract(url, r"(?s)^(.*?)://", 1), CAPITALS, SMALL)
+    port = F.when(scheme == "http", r":(80)?\z").when(scheme == "https", r":(443)?\z").otherwise(r":\z")
+    path = url_path(url)
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    whole = F.concat(scheme, F.lit("://"), F.regexp_replace(url_host(url), port, F.lit("")), F.when(path == "", "/").otherwise(_without_dots(path)), query)
+    return F.when(url.contains("://"), whole).otherwise(url)
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -57,6 +77,7 @@ def _resolved(link: Column, base: Column) -> Column:
         F.when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(scheme, link))
         .when(link.startswith("/"), F.concat(site, link))
+        .when(link.rlike(r"^[?#]"), F.concat(F.regexp_extract(base, r"(?s)^(.*?://[^?#]*)", 1), link))
         .when(link != "", joined)
     )
 

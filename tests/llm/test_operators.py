@@ -270,6 +270,27 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+@pytest.mark.parametrize("page,link,blocked", [
+    ("http://a.org/1", "https://M.NET:443/es/y", "https://m.net/es/y"),
+    ("http://a.org/1", "HTTP://m.net:80/x/./q/../../es/", "http://m.net/es/"),
+    ("http://m.net/es/a", "?p=2#top", "http://m.net/es/a?p=2"),
+    ("http://m.net/es/a/b", "../c/.", "http://m.net/es/c/"),
+    ("http://m.net/es/a", "../../../up", "http://m.net/up"),
+    ("http://m.net?q=/", "//N.net", "http://n.net/"),
+])
+def test_links_find_their_page_however_it_is_spelled(spark, page, link, blocked):
+    html = f'<link rel="canonical" href="{link}">'
+    pages = spark.createDataFrame([(1, page, html)], "page_id long, url string, html string")
+    assert urls.page_links(pages).first().b == blocked
+
+
+def test_block_reaches_another_spelling(spark):
+    rows = [(1, "http://free.org/a", '<link rel="canonical" href="https://Bad.org/x/../y">'), (2, "https://bad.org/y", ""), (3, "http://FREE.org:80/a#part", "")]
+    rules = spark.createDataFrame([("bad.org", "/y", "block")], "host string, path string, action string")
+    judged = urls.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "block", 3: "block"}
+
+
 def test_toxicity_catches_unseen_forms():
     # Made-up texts in which words that begin with "grumbl" stand for insults.
     rng = np.random.default_rng(0)
