@@ -40,7 +40,7 @@ BODY = struct.Struct("<qBB")
 CHECK = struct.Struct("<I")
 MASK = 0xA282EAD8
 
-INDEX = "doc_id long, file string, position long, size long, n_tokens long, before_in_file long"
+INDEX = "doc_id long, file string, position long, size long, n_tokens long, before_in_file long, ids_crc32 long"
 SEQUENCE = "doc_id long, file string, before_in_file long, ids binary"
 
 
@@ -139,30 +139,40 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, most: int = 1000) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-_INDEX = pa.schema([("doc_id", pa.int64()), ("file", pa.string()), ("position", pa.int64()), ("size", pa.int64()), ("n_tokens", pa.int64()), ("before_in_file", pa.int64())])
+_INDEX = pa.schema([("doc_id", pa.int64()), ("file", pa.string()), ("position", pa.int64()), ("size", pa.int64()), ("n_tokens", pa.int64()), ("before_in_file", pa.int64()), ("ids_crc32", pa.int64())])
 _SEQUENCE = pa.schema([("doc_id", pa.int64()), ("file", pa.string()), ("before_in_file", pa.int64()), ("ids", pa.binary())])
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _batches(((k, f, at, size, len(ids), before) for k, f, at, size, ids, before in _records(batches)), _INDEX)
+    yield from _batches(((k, f, at, size, len(ids), before, zlib.crc32(ids.astype("<u4"))) for k, f, at, size, ids, before in _records(batches)), _INDEX)
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _batches(((k, f, before, ids.astype("<u4").tobytes()) for k, f, _, _, ids, before in _records(batches)), _SEQUENCE)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record under ``path``: ``doc_id``, ``start`` (ids of all records before it) and ``ids``.
-
-    Checksums are verified; a damaged record fails the job.
-    """
+def _with_starts(rows: DataFrame, path: str) -> DataFrame:
+    """Rows of records with ``start``: the ids of all records before them."""
+    spark = rows.sparkSession
     totals = spark.read.parquet(f"{path}/index").groupBy("file").agg(F.sum("n_tokens").alias("n"))
     # One row per file. Names hold the number of the task and that of its file.
     numbers = [F.regexp_extract("file", pattern, 1).cast("int") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$")]
     order = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("file_start"))
-    rows = _files(spark, path).mapInArrow(_sequences, SEQUENCE)
-    return rows.join(bounded_broadcast(starts), "file").select("doc_id", (F.col("file_start") + F.col("before_in_file")).alias("start"), "ids")
+    return rows.join(bounded_broadcast(starts), "file").withColumn("start", F.col("file_start") + F.col("before_in_file"))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record under ``path``: ``doc_id``, ``start`` (ids of all records before it) and ``ids``.
+
+    Checksums are verified; a damaged record fails the job.
+    """
+    return _with_starts(_files(spark, path).mapInArrow(_sequences, SEQUENCE), path).select("doc_id", "start", "ids")
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of every record, as found when the files were read back for the index."""
+    return _with_starts(spark.read.parquet(f"{path}/index"), path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
@@ -197,6 +207,4 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token records in a new shared folder and report what the files hold."""
     path = new_work_dir(spark, "token-records")
     write_records(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    return read_records(spark, path).select(
-        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
-    )
+    return read_summary(spark, path)

@@ -20,7 +20,8 @@ PIECES = regex.compile(
 # A space between two white-space characters, or at the end after one, may
 # belong to the piece before it: such texts are not cut at single spaces.
 JOINED_SPACES = regex.compile(r"\s \s|\s \Z")
-MAX_KEPT = 400_000
+# Entries of a table of known ids before its older half goes.
+MAX_KEPT = 200_000
 
 
 def default_tokenizer() -> str:
@@ -35,35 +36,53 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
-class _Pieces(dict):
-    """Ids of each piece of the split pattern, as little-endian 32-bit integers."""
+class _Kept(dict):
+    """Ids of what was encoded lately, as little-endian 32-bit integers.
+
+    When the table is full it becomes the older half of a new one. What is
+    used again moves over, so frequent words stay and rare ones go.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encoded(text)
+        if len(self) >= MAX_KEPT:
+            self.older = dict(self)
+            self.clear()
+        self[text] = ids
+        return ids
+
+
+class _Pieces(_Kept):
+    """Ids of each piece of the split pattern."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_KEPT:
-            self.clear()
+    def encoded(self, piece: str) -> bytes:
         seen = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        ids = np.array([t.id for t in self.model.tokenize(seen)], "<u4").tobytes()
-        self[piece] = ids
-        return ids
+        return np.array([t.id for t in self.model.tokenize(seen)], "<u4").tobytes()
 
 
-class _Words(dict):
+class _Words(_Kept):
     """Ids of a space and the text up to the next space."""
 
     def __init__(self, pieces: _Pieces):
+        super().__init__()
         self.pieces = pieces
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + word)))
-        self[word] = ids
-        return ids
+    def encoded(self, word: str) -> bytes:
+        # A word is one piece as a rule, which need not be kept a second time.
+        found = PIECES.findall(" " + word)
+        return self.pieces.encoded(found[0]) if len(found) == 1 else b"".join(map(self.pieces.__getitem__, found))
 
 
 class Encoder:

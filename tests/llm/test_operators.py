@@ -3,6 +3,7 @@
 import math
 import re
 import struct
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -318,3 +319,12 @@ def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_record_job_gives_what_the_files_hold(spark, data_root, tokenizer):
+    folder, before, texts = f"{data_root}/sf0.001", 0, {}
+    for r in spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect():
+        ids = np.array(_ids(tokenizer, r.text) + [2], "<u4")
+        texts[r.doc_id] = before, len(ids), zlib.crc32(ids)
+        before += len(ids)
+    assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in records.token_records(spark, folder).collect()} == texts
