@@ -28,9 +28,10 @@ from ledgerlift.operators import (
     profile,
     quality,
     reconciliation,
+    repairs,
 )
 from ledgerlift.operators.membership import materialize
-from ledgerlift.plans import migration, report
+from ledgerlift.plans import migration, report, update
 from ledgerlift.plans import sql_workflow as sql_workflow_plan
 from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
 from ledgerlift.session import join_path, new_work_dir
@@ -306,6 +307,27 @@ def corrected_account_summary(spark: SparkSession, folder: str) -> DataFrame:
     return balances.account_summary(journal.transform_journal(merged, read_accounts(spark, folder)))
 
 
+def repaired_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances per account name from the journal as delivered and with evident repairs made.
+
+    The mended journal and the log of repairs are stored as tables of their own.
+    """
+    j, a = _inputs(spark, folder)
+    mended, log = repairs.mend_journal(j)
+    mended = materialize(mended, "mended-journal")
+    materialize(log, "repairs")
+    delivered, repaired = (balances.account_summary(journal.transform_journal(lines, a)) for lines in (j, mended))
+    return repairs.balance_changes(delivered, repaired, "delivered_balance", "mended_balance")
+
+
+def migration_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the account balances as of 2024-09-30, bring them up to date and return what changed."""
+    inputs = read_journal(spark, folder), read_corrections(spark, folder), read_accounts(spark, folder)
+    warehouse = new_work_dir(spark, "warehouse")
+    update.store_balances(*inputs, warehouse)
+    return materialize(update.update_balances(*inputs, warehouse), "changed-balances")
+
+
 # --- approximate statistics, sampling and graph ------------------------------
 
 
