@@ -25,6 +25,7 @@ from ledgerlift.operators import (
     hierarchy,
     journal,
     periods,
+    postings,
     profile,
     quality,
     reconciliation,
@@ -37,7 +38,7 @@ from ledgerlift.schema import JOURNAL, JOURNAL_COLUMNS, TRANSFORMED
 from ledgerlift.session import join_path, new_work_dir
 from ledgerlift.sources import csv_io, export_files, partitioned, tables
 from ledgerlift.sources import csv_scan as csv_scan_source
-from ledgerlift.sources.ledger import read_account_tree, read_accounts, read_corrections, read_csv_lines, read_journal
+from ledgerlift.sources.ledger import read_account_tree, read_accounts, read_corrections, read_csv_lines, read_journal, read_postings
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -513,6 +514,11 @@ def orphan_account_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     return audit.orphan_account_suggestion(j, a)
 
 
+def posting_account_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posting of earlier years with the account that its memo, party and amount point to."""
+    return postings.suggest_posting_accounts(read_postings(spark, folder), read_accounts(spark, folder))
+
+
 def period_close_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per posting month: transactions, unbalanced ones, lines, late lines and whether it can close."""
     return periods.period_close_check(read_journal(spark, folder))

@@ -58,6 +58,16 @@ CORRECTIONS = StructType(
     ]
 )
 
+POSTINGS = StructType(
+    [
+        StructField("posting_id", LongType()),
+        StructField("counterparty", StringType()),
+        StructField("memo", StringType()),
+        StructField("amount", DecimalType(18, 2)),
+        StructField("account_number", LongType()),
+    ]
+)
+
 CSV_LINES = StructType(
     [
         StructField("file_name", StringType()),

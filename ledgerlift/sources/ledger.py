@@ -39,3 +39,7 @@ def read_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return S.conform(read_table(spark, folder, "journal_csv_lines"), S.CSV_LINES)
+
+
+def read_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return S.conform(read_table(spark, folder, "posting_history"), S.POSTINGS)
