@@ -31,9 +31,12 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Distinct turns with their ``place`` in the conversation and the hashes of all turns up to it.
 
     Turns follow ``turn``, nulls first; turns with equal numbers follow role
-    and text. Exact repeats of a turn count once.
+    and text. Exact repeats of a numbered turn count once; turns without a
+    number may well say the same twice, so all of them count.
     """
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("sent"))
+    rows = rows.withColumn("sent", F.explode(F.sequence(F.lit(1), F.when(F.col("turn").isNull(), F.col("sent")).otherwise(1)))).drop("sent")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("place", F.count(F.lit(1)).over(order))
     return placed.select(
@@ -68,11 +71,11 @@ def collapse_conversations(turns: DataFrame) -> DataFrame:
     shorter = prefixes.where("place < n_turns").select(F.col("place").alias("n_turns"), *PREFIX).distinct()
     kept = whole.join(shorter, ["n_turns", *PREFIX], "left_anti").select(F.col("conv_id").alias("_kept"), "n_turns", "n_logged", "alone")
 
-    said = prefixes.groupBy("conv_id").agg(
+    named = kept.where("_kept IS NOT NULL").select(F.col("_kept").alias("conv_id"), "n_logged")
+    said = prefixes.join(named, "conv_id").groupBy("conv_id", "n_turns", "n_logged").agg(
         F.sort_array(F.collect_list(F.struct("place", render_turn(F.col("role"), F.col("text")).alias("said")))).alias("turns")
     )
-    rows = said.join(kept, F.col("conv_id") == F.col("_kept"))
-    named = rows.select("conv_id", "n_turns", "n_logged", F.array_join("turns.said", "").alias("text"))
+    named = said.select("conv_id", "n_turns", "n_logged", F.array_join("turns.said", "").alias("text"))
     return named.unionByName(kept.where("_kept IS NULL").select(F.col("_kept").alias("conv_id"), "n_turns", "n_logged", F.col("alone").alias("text")))
 
 

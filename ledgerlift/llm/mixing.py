@@ -60,14 +60,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = SEED, preferenc
     above 0; documents of other sources get no copies. ``preference``, above
     0, makes some documents of a source likelier than others; it counts in
     steps of a sixteenth of a doubling. Null texts have size 0. Repeated rows
-    are drawn together. Equal tables give equal mixes. Columns with the new
+    are drawn together; documents without an id are told apart by their text. Equal tables give equal mixes. Columns with the new
     names are replaced.
     """
     stage = Stage(docs.sparkSession, "mixing")
     docs = docs.drop("size", "source_size", "target", "copies")
     liking = F.lit(1.0) if preference is None else F.pow(F.lit(2.0), F.round(F.log2(preference) * 16) / 16)
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + 0.5) / float(1 << 53)
-    sized = docs.withColumn("size", n_words(F.col("text"))).withColumns({"_draw": draw, "_liking": liking})
+    nameless = F.when(F.col("doc_id").isNull(), F.col("text"))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size", nameless), 11) + 0.5) / float(1 << 53)
+    sized = docs.withColumn("size", n_words(F.col("text")))
+    # The documents' own columns travel as one, so that none clashes with those of the draw.
+    sized = sized.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "source", "size", draw.alias("_draw"), liking.alias("_liking"))
     rows = stage.write(sized.select("source", "size", "_liking", "_draw"))
 
     plan = bounded_broadcast(stage.write(_plan(rows, weights)))
@@ -75,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = SEED, preferenc
     extra = (F.col("_rank") <= F.col("cut")) | ((F.col("_rank") == F.col("last_rank")) & (F.col("size") == F.col("last_size")))
     drawn = _ranked(sized, plan).join(cuts, _same_source("_cut"), "left")
     copies = F.coalesce(F.col("_sure") + F.when(extra, 1).otherwise(0), F.lit(0))
-    return drawn.select(*docs.columns, "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return drawn.select("_doc.*", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def _plan(rows: DataFrame, weights: DataFrame) -> DataFrame:

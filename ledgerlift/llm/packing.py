@@ -137,13 +137,13 @@ def pack_documents(
     other row; other columns of ``docs`` are not carried. An empty table gives
     no rows.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}"
     types = {"start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
     key = pa.string() if dict(docs.dtypes)["doc_id"] == "string" else pa.int64()
     names = pa.schema([("doc_id", key), *types.items()])
+    schema = f"doc_id {'string' if key == pa.string() else 'long'}, {PIECE}"
     path = tokenizer or default_tokenizer()
     slim = docs.select(F.col("doc_id").cast("string" if key == pa.string() else "long"), F.col("text"))
-    return slim.mapInArrow(lambda batches: _packed(batches, path, end_id, size, names), schema.replace("doc_id int,", "doc_id long,"))
+    return slim.mapInArrow(lambda batches: _packed(batches, path, end_id, size, names), schema)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,14 +20,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 24
 HOP_WORDS = 12
-# Labelled texts of each class that the model learns from, and passages of each.
+# Most labelled texts of each class that the model learns from, and their most bytes together.
 SAMPLE_DOCS = 3000
-SAMPLE_PASSAGES = 8
+SAMPLE_BYTES = 64 << 20
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 WIDTH = 8
@@ -103,14 +103,13 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.log_odds(text) + self.shift, -30, 30))))
 
 
-def _passages(texts: list[str], rng: np.random.Generator) -> tuple[list[list[str]], np.ndarray]:
-    """Random passages of each text, and the position of the text that each comes from."""
+def _passages(texts: list[str]) -> tuple[list[list[str]], np.ndarray]:
+    """Passages that cover each text whole, and the position of the text that each comes from."""
     found, source = [], []
     for i, text in enumerate(texts):
         words = distinct_words(text)
         last = max(0, len(words) - PASSAGE_WORDS)
-        starts = {0} if not last else set(rng.integers(0, last + 1, SAMPLE_PASSAGES).tolist())
-        for start in sorted(starts):
+        for start in [*range(0, last, PASSAGE_WORDS), last]:
             found.append(words[start : start + PASSAGE_WORDS])
             source.append(i)
     return found, np.array(source)
@@ -133,7 +132,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(BUCKETS), 0.0, shift=30.0 if share else -30.0)
     rng = np.random.default_rng(seed)
-    passages, source = _passages(texts, rng)
+    passages, source = _passages(texts)
     labels = np.asarray(toxic)[source]
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for p in passages for w in p))}
     grams = [np.array(subwords(w), np.int64) for w in vocabulary]
@@ -196,10 +195,16 @@ def _calibrated(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``most`` labelled documents of each class, drawn by a hash of their id."""
+    """``text`` and ``toxic`` of labelled documents of each class, drawn by a hash of their id.
+
+    There are at most ``most`` of each class, with ``SAMPLE_BYTES`` of text together.
+    """
     draws = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     picks = [draws.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for y in (0, 1)]
-    return docs.select("doc_id", "text").join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id").where("text IS NOT NULL").drop("doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id").where("text IS NOT NULL")
+    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = texts.withColumns({"held": F.sum(F.octet_length("text")).over(so_far), "place": F.count(F.lit(1)).over(so_far)})
+    return held.where((F.col("held") <= SAMPLE_BYTES) & (F.col("place") <= most)).select("text", "toxic")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> ToxicityModel:

@@ -328,3 +328,37 @@ def test_record_job_gives_what_the_files_hold(spark, data_root, tokenizer):
         texts[r.doc_id] = before, len(ids), zlib.crc32(ids)
         before += len(ids)
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in records.token_records(spark, folder).collect()} == texts
+
+
+def test_mix_tells_documents_without_an_id_apart(spark):
+    rows = [(None, "x " * 9 + str(i), "a", i) for i in range(40)] + [(i, "y " * 10, "b", i) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _of int")
+    mixed = mixing.mix_sources(docs, mixing.cycled_weights(docs)).collect()
+    for source in "ab":
+        taken = sum(r.copies * r.size for r in mixed if r.source == source)
+        assert abs(taken - next(r.target for r in mixed if r.source == source)) <= 10
+    assert sorted(r._of for r in mixed) == sorted(r[3] for r in rows)
+
+
+def test_chat_keeps_repeats_of_unnumbered_turns(spark):
+    # Made-up turns; the numbered one was logged twice.
+    rows = [(1, None, "user", t) for t in ("ok", "fine", "ok")] + [(2, 0, "user", "hello")] * 2
+    got = {r.conv_id: r for r in chat.collapse_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert (got[1].n_turns, got[1].text.count("ok"), got[2].n_turns) == (3, 2, 1)
+
+
+def test_packing_takes_small_ids(spark):
+    docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id smallint, text string")
+    assert {r.doc_id for r in packing.pack_documents(docs).collect()} == {1, None}
+
+
+def test_toxicity_learns_from_whole_texts(spark, monkeypatch):
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (1, 24, 25, 700)]
+    passages, source = toxicity._passages(texts)
+    for i, text in enumerate(texts):
+        assert {w for p, s in zip(passages, source) if s == i for w in p} == set(text.split())
+    docs = spark.createDataFrame([(i // 2, "x" * 100) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(docs, labels, 5).groupBy("toxic").count().collect() == [(0, 5), (1, 5)]
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 350)
+    assert toxicity.labelled_sample(docs, labels).count() == 6
