@@ -1,5 +1,6 @@
 """Streaming jobs: stopped part-way and restarted, they end equal to the batch jobs."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -118,3 +119,19 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch):
     got = {r.txn_date: (r.lines, r.debits, r.credits) for r in
            streams.stream_daily_totals_watermark(spark, landing, f"{scratch}/out").collect()}
     assert got == {dt.date(2024, 1, 1): (2, Decimal("10.00"), Decimal("4.00"))}
+
+
+BACKLOG_JOBS = {
+    "dedup": lambda spark, landing, accounts, out: streams.stream_journal_dedup(spark, landing, out),
+}
+
+
+@pytest.mark.parametrize("job", BACKLOG_JOBS)
+def test_backlog_of_files_takes_few_batches(spark, scratch, tables, job):
+    j, a, _ = tables
+    landing = f"{scratch}/landing"
+    j.limit(200).repartition(20).write.parquet(landing)
+    BACKLOG_JOBS[job](spark, landing, a, f"{scratch}/out")
+    commits = [name for name in os.listdir(f"{scratch}/out/_checkpoint/commits") if name.isdigit()]
+    # One more may follow without data, to close what a watermark has passed.
+    assert 1 < len(commits) <= streams.MOST_BATCHES + 1
