@@ -123,6 +123,7 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch):
 
 BACKLOG_JOBS = {
     "dedup": lambda spark, landing, accounts, out: streams.stream_journal_dedup(spark, landing, out),
+    "balance": lambda spark, landing, accounts, out: streams.stream_transaction_balance(spark, landing, out),
 }
 
 
