@@ -125,6 +125,7 @@ BACKLOG_JOBS = {
     "dedup": lambda spark, landing, accounts, out: streams.stream_journal_dedup(spark, landing, out),
     "balance": lambda spark, landing, accounts, out: streams.stream_transaction_balance(spark, landing, out),
     "trial": lambda spark, landing, accounts, out: streams.stream_trial_balance(spark, landing, accounts, out),
+    "late": lambda spark, landing, accounts, out: streams.stream_late_line_monitor(spark, landing, out),
 }
 
 
