@@ -126,6 +126,7 @@ BACKLOG_JOBS = {
     "balance": lambda spark, landing, accounts, out: streams.stream_transaction_balance(spark, landing, out),
     "trial": lambda spark, landing, accounts, out: streams.stream_trial_balance(spark, landing, accounts, out),
     "late": lambda spark, landing, accounts, out: streams.stream_late_line_monitor(spark, landing, out),
+    "daily": lambda spark, landing, accounts, out: streams.stream_daily_totals_watermark(spark, landing, out),
 }
 
 
