@@ -127,6 +127,7 @@ BACKLOG_JOBS = {
     "trial": lambda spark, landing, accounts, out: streams.stream_trial_balance(spark, landing, accounts, out),
     "late": lambda spark, landing, accounts, out: streams.stream_late_line_monitor(spark, landing, out),
     "daily": lambda spark, landing, accounts, out: streams.stream_daily_totals_watermark(spark, landing, out),
+    "summary": lambda spark, landing, accounts, out: streams.stream_account_summary(spark, landing, accounts, out),
 }
 
 
