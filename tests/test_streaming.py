@@ -128,6 +128,7 @@ BACKLOG_JOBS = {
     "late": lambda spark, landing, accounts, out: streams.stream_late_line_monitor(spark, landing, out),
     "daily": lambda spark, landing, accounts, out: streams.stream_daily_totals_watermark(spark, landing, out),
     "summary": lambda spark, landing, accounts, out: streams.stream_account_summary(spark, landing, accounts, out),
+    "quality": lambda spark, landing, accounts, out: streams.stream_quality_metrics(spark, landing, accounts, out),
 }
 
 
