@@ -129,6 +129,7 @@ BACKLOG_JOBS = {
     "daily": lambda spark, landing, accounts, out: streams.stream_daily_totals_watermark(spark, landing, out),
     "summary": lambda spark, landing, accounts, out: streams.stream_account_summary(spark, landing, accounts, out),
     "quality": lambda spark, landing, accounts, out: streams.stream_quality_metrics(spark, landing, accounts, out),
+    "transform": lambda spark, landing, accounts, out: streams.stream_transform_journal(spark, landing, accounts, out),
 }
 
 
