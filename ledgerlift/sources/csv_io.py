@@ -20,6 +20,10 @@ from ledgerlift.sources.csv_scan import read_large_csv
 # Fields that stand for a missing value in delivered files.
 NULL_TOKENS = ("", "NA", "null")
 
+# A written part file has at most so many rows. Files with quoted line breaks
+# are best read whole, one task each, so they are kept small enough for that.
+ROWS_PER_FILE = 100_000
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -54,16 +58,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
     Each line is built with built-in expressions, so the quoting rule is
     exactly RFC 4180 plus quoting of outer white space. Lines are written with
-    the text writer; the first row of every partition (position 0 in
-    ``monotonically_increasing_id``) carries the header line, so every part
-    file starts with the header. An empty frame gives a header-only file.
+    the text writer, which begins a new part file after ``ROWS_PER_FILE`` rows
+    of a partition; the first row of each file, known by its position in
+    ``monotonically_increasing_id``, carries the header line. An empty frame
+    gives a header-only file.
     """
     header = ",".join(df.columns)
     line = F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in df.schema.fields])
     out = df.coalesce(1) if single_file else df
-    first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-    text = F.when(first_in_partition, F.concat(F.lit(header + "\n"), line)).otherwise(line)
-    out.select(text.alias("value")).write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    first_in_file = position == 0 if single_file else position % ROWS_PER_FILE == 0
+    text = F.when(first_in_file, F.concat(F.lit(header + "\n"), line)).otherwise(line)
+    writer = out.select(text.alias("value")).write.mode("overwrite").option("encoding", "UTF-8")
+    writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE).text(path)
     if not _has_content(df.sparkSession, path):
         df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode(
             "overwrite"

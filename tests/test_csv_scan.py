@@ -1,5 +1,6 @@
 """Scans without a schema and of split files, against Python's csv module."""
 
+import glob
 import csv
 import io
 import re
@@ -139,3 +140,39 @@ def test_wrong_records_and_headers_fail_the_read(spark, scratch):
         out.write("b,a\n1,2\n")
     with pytest.raises(Exception, match="another header"):
         csv_scan.read_large_csv(spark, f"{scratch}/other*.csv").collect()
+
+
+def test_written_part_files_stay_small_and_each_has_the_header(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 95, 1, 2).selectExpr("id", "concat('a,\n', id) AS name")
+    path = csv_io.write_csv(rows, f"{scratch}/parts.csv")
+    parts = glob.glob(f"{path}/part-*")
+    assert len(parts) == 10  # 47 and 48 rows by tens
+    for part in parts:
+        with open(part, encoding="utf-8") as f:
+            text = f.read()
+        assert text.startswith("id,name\n") and text.count("id,name") == 1
+        assert text.count('"a,') <= 10
+    back = csv_io.read_csv(spark, path, rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+@pytest.fixture
+def small_shares(spark, monkeypatch):
+    """Tasks that read 1,000 bytes each, and part files of 10 rows."""
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_written_dates_are_scanned_without_a_shuffle(spark, scratch, small_shares):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "date_add(date'2024-01-01', int(id)) AS posted")
+    path = csv_io.write_csv(rows, f"{scratch}/dates.csv")
+    back = csv_io.read_csv_dates(spark, path, ["posted"], rows.select("id").schema)
+    assert _shuffles(back) == 0 and back.where("posted IS NOT NULL").count() == 200
