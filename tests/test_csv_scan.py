@@ -176,3 +176,10 @@ def test_written_dates_are_scanned_without_a_shuffle(spark, scratch, small_share
     path = csv_io.write_csv(rows, f"{scratch}/dates.csv")
     back = csv_io.read_csv_dates(spark, path, ["posted"], rows.select("id").schema)
     assert _shuffles(back) == 0 and back.where("posted IS NOT NULL").count() == 200
+
+
+def test_written_rows_are_read_back_without_a_shuffle(spark, scratch, small_shares):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "concat('name, ', id) AS name")
+    back = csv_io.read_csv(spark, csv_io.write_csv(rows, f"{scratch}/rows.csv"), rows.schema)
+    assert _shuffles(back) == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
