@@ -41,3 +41,12 @@ def test_empty_fields_and_tables(spark):
     assert len(found) == 42
     assert {r.suggested_account for r in found} == {1}
     assert suggest_posting_accounts(spark.createDataFrame([], POSTINGS), chart).count() == 0
+
+
+def test_postings_stay_in_their_task(spark):
+    chart = spark.createDataFrame([(1, "Bank"), (2, "Fees")], ACCOUNTS)
+    rows = [(i, f"Party {i % 5}", f"rent {i % 7}", None, 1 + i % 2) for i in range(40)]
+    plan = suggest_posting_accounts(spark.createDataFrame(rows, POSTINGS), chart)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # So few postings share one task, and nothing deals them again by their key.
+    assert "SinglePartition" in plan and not any("row#" in line for line in shuffles)
