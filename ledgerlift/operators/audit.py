@@ -40,6 +40,8 @@ RARE_MEMO_SHARE = 0.01
 ROUND_AMOUNT = 1000
 # Lines with the features of the whole ledger that are added to each account's own.
 SMOOTHING = 10.0
+# Pairs of a feature set and an account that one task weighs.
+VOTES_PER_TASK = 1_000_000
 # Flag weights added to the logarithm of the z-score.
 WEIGHTS = {
     "unreadable_date": 3.0,
@@ -178,25 +180,30 @@ def suggest_accounts(train: DataFrame, lines: DataFrame) -> DataFrame:
     total = train.count()
     accounts = small_side(train.groupBy("account_number").agg(F.count(F.lit(1)).alias("account_lines")), "account-lines")
     usual = F.lit(majority_account(train)).cast("bigint")
-    keyed = lines.select("_row", _features().alias("_features"))
-    sets = keyed.select("_features").distinct()
-    counts = feature_counts(train)
-    met = sets.withColumn("feature", F.explode("_features")).join(counts, "feature")
-    known = met.groupBy("_features").agg(F.count_distinct("feature").alias("n_known"))
     # What a feature adds for an account that has it, over one that never does.
     weight = F.log1p(F.col("n") * F.lit(total) / (F.lit(SMOOTHING) * F.col("feature_lines")))
-    # The most frequent account is a candidate of every line.
-    votes = met.select("_features", "account_number", weight.alias("weight")).unionByName(
-        sets.select("_features", usual.alias("account_number"), F.lit(0.0).alias("weight"))
-    )
-    odds = votes.groupBy("_features", "account_number").agg(F.sum("weight").alias("weight"))
-    odds = odds.join(known, "_features", "left").join(accounts, "account_number", "left")
-    unseen = F.coalesce("n_known", F.lit(0)) * F.log1p(F.col("account_lines") / F.lit(SMOOTHING))
+    vote = F.struct("account_number", weight.alias("weight"))
+    model = small_side(feature_counts(train).groupBy("feature").agg(F.collect_list(vote).alias("votes")), "feature-votes")
+
+    keyed = lines.select("_row", _features().alias("_features"))
+    sets = materialize(keyed.select("_features").distinct().withColumn("_set", F.monotonically_increasing_id()), "feature-sets")
+    known = sets.select("_set", F.explode("_features").alias("feature")).join(model.select("feature"), "feature")
+    known = known.groupBy("_set").agg(F.collect_list("feature").alias("known"))
+    # All accounts of a set are weighed in one task, which gets few enough sets to hold them.
+    tasks = sets.count() * accounts.count() // VOTES_PER_TASK + 1
+    dealt = sets.select("_set").join(known, "_set", "left").repartition(tasks, "_set")
+    # The most frequent account is a candidate of every line; no feature has an empty name.
+    features = F.concat(F.coalesce("known", F.array().cast("array<string>")), F.array(F.lit("")))
+    met = dealt.select("_set", (F.size(features) - 1).alias("n_known"), F.explode(features).alias("feature")).join(model, "feature", "left")
+    plain = F.array(F.struct(usual.alias("account_number"), F.lit(0.0).alias("weight")))
+    votes = met.select("_set", "n_known", F.inline(F.coalesce("votes", plain)))
+    odds = votes.groupBy("_set", "n_known", "account_number").agg(F.sum("weight").alias("weight")).join(accounts, "account_number", "left")
+    unseen = F.col("n_known") * F.log1p(F.col("account_lines") / F.lit(SMOOTHING))
     odds = odds.withColumn("odds", F.col("weight") + F.coalesce(F.log("account_lines") - unseen, F.lit(0.0)))
-    best = odds.groupBy("_features").agg(
+    best = odds.groupBy("_set").agg(
         _argmax_account("odds").alias("b"), F.max(F.when(F.col("account_number") == usual, F.col("odds"))).alias("usual_odds")
     )
-    return keyed.join(best, "_features").select(
+    return keyed.join(sets.join(best, "_set"), "_features").select(
         "_row",
         (-F.col("b.neg")).alias("suggested_account"),
         F.coalesce(F.col("b.v") - F.col("usual_odds"), F.lit(0.0)).alias("evidence"),

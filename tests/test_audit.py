@@ -100,3 +100,12 @@ def test_held_out_accuracy_not_below_majority(spark, data_root):
     majority = audit.majority_account(train)
     baseline = held.agg(F.avg((F.col("account_number") == majority).cast("double"))).first()[0]
     assert accuracy >= 0.9 * baseline
+
+
+def test_accounts_of_a_line_are_weighed_without_a_shuffle(spark):
+    when = dt.datetime(2024, 2, 2)
+    rows = [(i, 1, "2024-02-01", acct, Decimal("5.00"), "rent", 1, when) for i, acct in enumerate([10, 20, 910])]
+    a = spark.createDataFrame([(10, "Rent"), (20, "Fees")], ACCOUNTS)
+    plan = audit.orphan_account_suggestion(spark.createDataFrame(rows, JOURNAL), a)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("account_number#" in line for line in shuffles)
