@@ -10,6 +10,9 @@ become spaces.
 Everything stays distributed: column widths come from one aggregate (one
 small row to the driver), and one range-partitioned sort puts the lines in
 order. The text is written as ordered part files, never collected.
+
+One long name widens every line, so a long report is mostly spaces. Above
+``PLAIN_BYTES`` its part files are gzipped; Spark reads them like plain ones.
 """
 
 from __future__ import annotations
@@ -19,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 NULL_TOKEN = "NULL"
+# Longer reports than this, which no editor opens, are compressed.
+PLAIN_BYTES = 256 << 20
+# Length of a part file's text, as one task reads a compressed file whole.
+PART_BYTES = 128 << 20
 TITLE = "=== Data Migration Valid Transactions Report ==="
 CLEAN_HEADING = "=== Transformed Transactions ==="
 VALIDATION_HEADING = "=== Validation Transactions ==="
@@ -103,7 +110,10 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
     keyed = spark.createDataFrame(fixed, keyed_schema).unionByName(body).unionByName(listing)
     order = [F.col("_s"), F.col("_i"), *[F.asc_nulls_first(c) for c in cols]]
     line = F.coalesce(F.col("fixed_text"), aligned_line(clean, widths))
-    keyed.orderBy(*order).select(line.alias("line_text")).write.mode("overwrite").text(path)
+    line_length = sum(w + 1 for w in widths)
+    packed = metrics_row["valid_records"] * line_length > PLAIN_BYTES
+    writer = keyed.orderBy(*order).select(line.alias("line_text")).write.mode("overwrite")
+    writer.options(compression="gzip" if packed else "none", maxRecordsPerFile=PART_BYTES // line_length + 1).text(path)
     return path
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlift import jobs
 from ledgerlift.operators.quality import QualityGateError
-from ledgerlift.plans import migration
+from ledgerlift.plans import migration, report
 from ledgerlift.session import shared_dir
 from ledgerlift.sources.csv_io import read_csv_text
 from ledgerlift.sources.ledger import read_accounts, read_journal
@@ -92,6 +92,20 @@ def test_report_lines_are_numbered_in_written_order(spark, data_root):
     assert ["".join(l.split()) for l in lines[11 + len(rows) :]] == [squeezed(r) for r in listed]
 
 
+def test_long_reports_are_compressed_and_read_back_the_same(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.01"
+    lines = lambda: [r.line_text for r in jobs.quality_report_text(spark, folder).orderBy("line_no").collect()]
+    plain = lines()
+    monkeypatch.setattr(report, "PLAIN_BYTES", 1 << 10)
+    monkeypatch.setattr(report, "PART_BYTES", 1 << 20)
+    before = set(glob.glob(f"{_shared(spark)}/quality-*"))
+    assert lines() == plain
+    (out,) = set(glob.glob(f"{_shared(spark)}/quality-*")) - before
+    parts = glob.glob(f"{out}/report.txt/part-*")
+    assert len(parts) > 4 and all(p.endswith(".txt.gz") for p in parts)
+    assert sum(map(os.path.getsize, parts)) < sum(map(len, plain)) / 5
+
+
 def _shared(spark):
     return shared_dir(spark).removeprefix("file:")
 
