@@ -50,6 +50,24 @@ def test_batch_rewrites_only_its_parts_and_counts_only_whole(spark, scratch):
     assert merged_table.read_merged_table(spark, scratch).count() == 199
 
 
+def test_small_batches_write_only_their_corrections(spark, scratch, data_root):
+    journal, feed = (read(spark, f"{data_root}/sf0.001") for read in (read_journal, read_corrections))
+    merged_table.create_merged_table(journal, scratch, rows_per_part=500)
+    few = feed.where("correction_id % 3 = 0")
+    merged_table.merge_batch(few, scratch, 0)
+    (written,) = (f for f in os.listdir(scratch) if f.startswith("0-of-"))
+    assert 0 < spark.read.parquet(f"{scratch}/{written}").count() <= few.count()
+    # So many corrections that their parts are rewritten, with the earlier ones applied.
+    many = journal.selectExpr(
+        "100000000 + row_number() OVER (ORDER BY transaction_id, line_number) AS correction_id", "transaction_id", "line_number",
+        "'delete' AS change_type", "transaction_date", "account_number", "amount", "description", "timestamp'2020-01-01' AS changed_at",
+    ).where("correction_id % 4 = 0").select(*feed.columns)
+    merged_table.merge_batch(many, scratch, 1)
+    (written,) = (f for f in os.listdir(scratch) if f.startswith("1-of-"))
+    assert spark.read.parquet(f"{scratch}/{written}").count() > many.count()
+    assert _rows(merged_table.read_merged_table(spark, scratch)) == _rows(merge_corrections(journal, few.unionByName(many)))
+
+
 def test_empty_journal_and_batch(spark, scratch):
     merged_table.create_merged_table(spark.createDataFrame([], JOURNAL), scratch)
     merged_table.merge_batch(spark.createDataFrame([], CORRECTIONS), scratch, 0)
