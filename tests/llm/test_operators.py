@@ -206,6 +206,29 @@ def test_language_model_matches_plain_counts(docs):
         assert r.n_words == len(words) and math.isclose(r.log_score, value, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_language_model_counts_across_groups_and_partitions(docs, monkeypatch):
+    whole = {r.doc_id: r for r in ngram_lm.score_documents(docs).collect()}
+    monkeypatch.setattr(ngram_lm, "GROUP_CHARS", 700)
+    monkeypatch.setattr(ngram_lm, "PART_WORDS", 200)
+    parted = {r.doc_id: r for r in ngram_lm.score_documents(docs).collect()}
+    assert parted.keys() == whole.keys() == set(range(len(TEXTS)))
+    for key, r in parted.items():
+        assert r.n_words == whole[key].n_words and math.isclose(r.log_score, whole[key].log_score, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_language_model_sends_only_shared_ngrams():
+    # Made-up texts: two groups that share the words "a b c" and nothing else.
+    bits = 40
+    groups = [ngram_lm.Grams([b"a b c d e f", b"g h"], 5), ngram_lm.Grams([b"x y a b c z"], 5)]
+    prints = [np.unique(g.hashes[: g.ends[2]] >> np.uint64(ngram_lm.HASH_BITS - bits)) for g in groups]
+    for group, own, other in zip(groups, prints, reversed(prints)):
+        group.count(np.isin(own, other), bits)
+    asked = [g.asked_hashes.tolist() for g in groups]
+    assert asked[0] == asked[1] and len(asked[0]) == 6
+    packed = ngram_lm.packed_sorted(groups[0].asked_hashes)
+    assert ngram_lm.unpacked_sorted(packed, 6).tolist() == asked[0]
+
+
 def test_sketches_estimate_and_merge(spark, docs):
     sketched = sketches.with_sketch(docs, "text", "s")
     rows = {r.doc_id: r.s for r in sketched.collect()}
