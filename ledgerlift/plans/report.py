@@ -26,6 +26,8 @@ NULL_TOKEN = "NULL"
 PLAIN_BYTES = 256 << 20
 # Length of a part file's text, as one task reads a compressed file whole.
 PART_BYTES = 128 << 20
+# Clean lines that one task sorts and renders, on average.
+TASK_LINES = 100_000
 TITLE = "=== Data Migration Valid Transactions Report ==="
 CLEAN_HEADING = "=== Transformed Transactions ==="
 VALIDATION_HEADING = "=== Validation Transactions ==="
@@ -83,7 +85,9 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
 
     One range-partitioned sort orders every line by (section, position, the
     clean line's columns); the clean lines' text is rendered after the sort,
-    so the sort's sampling pass reads only the typed columns.
+    so the sort's sampling pass reads only the typed columns. The ranges are
+    numbered by the lines they hold, so that a task's memory doesn't grow with
+    the report.
     """
     head = _head(metrics_row)
     widths = column_widths(clean)
@@ -112,7 +116,8 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
     line = F.coalesce(F.col("fixed_text"), aligned_line(clean, widths))
     line_length = sum(w + 1 for w in widths)
     packed = metrics_row["valid_records"] * line_length > PLAIN_BYTES
-    writer = keyed.orderBy(*order).select(line.alias("line_text")).write.mode("overwrite")
+    ranges = keyed.repartitionByRange(1 + metrics_row["valid_records"] // TASK_LINES, *order)
+    writer = ranges.sortWithinPartitions(*order).select(line.alias("line_text")).write.mode("overwrite")
     writer.options(compression="gzip" if packed else "none", maxRecordsPerFile=PART_BYTES // line_length + 1).text(path)
     return path
 

@@ -106,6 +106,18 @@ def test_long_reports_are_compressed_and_read_back_the_same(spark, data_root, mo
     assert sum(map(os.path.getsize, parts)) < sum(map(len, plain)) / 5
 
 
+def test_a_task_sorts_a_bounded_number_of_report_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(report, "TASK_LINES", 100)
+    clean = spark.range(3000).selectExpr("(id * 7) % 3000 AS transaction_id", "'same name' AS account_name")
+    listed = spark.createDataFrame([(5, 1)], "transaction_id long, total_debits int")
+    metrics = {"total_records": 3000, "valid_records": 3000, "invalid_records": 0, "invalid_pct": 0.0}
+    report.write_report(spark, metrics, clean, listed, f"{scratch}/report.txt")
+    parts = [open(p).read().splitlines() for p in sorted(glob.glob(f"{scratch}/report.txt/part-*"))]
+    assert max(map(len, parts)) < 400
+    lines = [line for part in parts for line in part]
+    assert [int(line.split()[0]) for line in lines[8:3008]] == list(range(3000)) and len(lines) == 3012
+
+
 def _shared(spark):
     return shared_dir(spark).removeprefix("file:")
 
