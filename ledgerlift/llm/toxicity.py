@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -103,11 +104,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.log_odds(text) + self.shift, -30, 30))))
 
 
+class _Subwords:
+    """Subword buckets of many words, by the place of the word, in one array."""
+
+    def __init__(self, words: Iterable[str]):
+        buckets, ends = array("i"), array("q", [0])
+        for word in words:
+            buckets.extend(subwords(word))
+            ends.append(len(buckets))
+        self.buckets, self.ends = np.frombuffer(buckets, np.int32), np.frombuffer(ends, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def __getitem__(self, place: int) -> np.ndarray:
+        if place >= len(self):
+            raise IndexError(place)
+        return self.buckets[self.ends[place] : self.ends[place + 1]]
+
+
 def _passages(texts: list[str]) -> tuple[list[list[str]], np.ndarray]:
-    """Passages that cover each text whole, and the position of the text that each comes from."""
+    """Passages that cover each text whole, and the position of the text that each comes from.
+
+    Words that texts share are held once.
+    """
+    held: dict[str, str] = {}
     found, source = [], []
     for i, text in enumerate(texts):
-        words = distinct_words(text)
+        words = [held.setdefault(w, w) for w in distinct_words(text)]
         last = max(0, len(words) - PASSAGE_WORDS)
         for start in [*range(0, last, PASSAGE_WORDS), last]:
             found.append(words[start : start + PASSAGE_WORDS])
@@ -135,8 +159,10 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
     passages, source = _passages(texts)
     labels = np.asarray(toxic)[source]
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for p in passages for w in p))}
-    grams = [np.array(subwords(w), np.int64) for w in vocabulary]
-    coded = [np.array([vocabulary[w] for w in p], np.int64) for p in passages]
+    coded = [np.array([vocabulary[w] for w in p], np.int32) for p in passages]
+    del passages
+    grams = _Subwords(vocabulary)
+    del vocabulary
 
     vectors = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     softmax = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32)

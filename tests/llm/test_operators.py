@@ -375,6 +375,14 @@ def test_packing_takes_small_ids(spark):
     assert {r.doc_id for r in packing.pack_documents(docs).collect()} == {1, None}
 
 
+def test_toxicity_training_holds_each_word_once():
+    texts = [" ".join(f"word{i}" for i in range(n)) for n in (30, 40, 50)]
+    passages, _ = toxicity._passages(texts)
+    assert len({id(w) for p in passages for w in p}) == 50
+    held = toxicity._Subwords(["one", "", "another"])
+    assert [g.tolist() for g in held] == [toxicity.subwords(w) for w in ("one", "", "another")]
+
+
 def test_toxicity_learns_from_whole_texts(spark, monkeypatch):
     texts = [" ".join(f"w{i}" for i in range(n)) for n in (1, 24, 25, 700)]
     passages, source = toxicity._passages(texts)
