@@ -28,6 +28,8 @@ PLAIN_BYTES = 256 << 20
 PART_BYTES = 128 << 20
 # Clean lines that one task sorts and renders, on average.
 TASK_LINES = 100_000
+# Up to so many ranges Spark writes rows straight to their range's file; with more, a task holds all its rows first.
+MOST_RANGES = 200
 TITLE = "=== Data Migration Valid Transactions Report ==="
 CLEAN_HEADING = "=== Transformed Transactions ==="
 VALIDATION_HEADING = "=== Validation Transactions ==="
@@ -85,9 +87,9 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
 
     One range-partitioned sort orders every line by (section, position, the
     clean line's columns); the clean lines' text is rendered after the sort,
-    so the sort's sampling pass reads only the typed columns. The ranges are
-    numbered by the lines they hold, so that a task's memory doesn't grow with
-    the report.
+    so the sort's sampling pass reads only the typed columns. The number
+    of ranges follows that of the lines, so that a task's memory hardly grows
+    with the report.
     """
     head = _head(metrics_row)
     widths = column_widths(clean)
@@ -116,7 +118,8 @@ def write_report(spark: SparkSession, metrics_row, clean: DataFrame, validation:
     line = F.coalesce(F.col("fixed_text"), aligned_line(clean, widths))
     line_length = sum(w + 1 for w in widths)
     packed = metrics_row["valid_records"] * line_length > PLAIN_BYTES
-    ranges = keyed.repartitionByRange(1 + metrics_row["valid_records"] // TASK_LINES, *order)
+    count = min(MOST_RANGES, 1 + metrics_row["valid_records"] // TASK_LINES)
+    ranges = keyed.repartitionByRange(count, *order)
     writer = ranges.sortWithinPartitions(*order).select(line.alias("line_text")).write.mode("overwrite")
     writer.options(compression="gzip" if packed else "none", maxRecordsPerFile=PART_BYTES // line_length + 1).text(path)
     return path
